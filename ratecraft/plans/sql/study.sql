@@ -6,7 +6,7 @@ valid_ratings AS (
   WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
     AND epoch_s IS NOT NULL AND epoch_s >= 0
 ),
-r AS (
+r AS MATERIALIZED (
   SELECT user_id, item_id, rating, epoch_s FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY epoch_s DESC, rating DESC) AS rn
     FROM valid_ratings) WHERE rn = 1
@@ -26,7 +26,7 @@ f_base AS (
 -- F: base columns, review lag (negative lags become null) and the twenty genre flags,
 -- each set when genres contains its pattern (noGenre: 'no genres listed',
 -- FilmNoir: 'Film-Noir', SciFi: 'Sci-Fi', the others their own name).
-f AS (
+f AS MATERIALIZED (
   SELECT user_id, item_id, rating, rated_at, title, genres, release_year,
          CASE WHEN year(rated_at) - release_year >= 0 THEN year(rated_at) - release_year END AS review_lag,
          CAST(contains(genres, 'no genres listed') AS INTEGER) AS noGenre,
@@ -64,7 +64,7 @@ h1_flag AS (
            count(*) OVER (PARTITION BY stratum) AS n_stratum FROM h1)
 ),
 h1_kept AS (SELECT * FROM h1_flag WHERE NOT is_holdout),
-outer_split AS (
+outer_split AS MATERIALIZED (
   SELECT * EXCLUDE (stratum, is_holdout, seen_user, seen_item),
          CASE WHEN is_holdout AND seen_user AND seen_item THEN 'validation' ELSE 'development' END AS split
   FROM (SELECT *, user_id IN (SELECT user_id FROM h1_kept) AS seen_user,
@@ -85,7 +85,7 @@ h2_flag AS (
            count(*) OVER (PARTITION BY stratum) AS n_stratum FROM h2)
 ),
 h2_kept AS (SELECT * FROM h2_flag WHERE NOT is_holdout),
-inner_split AS (
+inner_split AS MATERIALIZED (
   SELECT * EXCLUDE (stratum, is_holdout), CASE WHEN is_holdout THEN 'test' ELSE 'train' END AS split
   FROM h2_flag
   WHERE NOT is_holdout OR (user_id IN (SELECT user_id FROM h2_kept) AND item_id IN (SELECT item_id FROM h2_kept))

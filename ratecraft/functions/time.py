@@ -22,8 +22,15 @@ def epoch_to_timestamp(epoch_s: Column | str) -> Column:
 
 
 def timestamp_to_epoch(ts_ntz: Column | str) -> Column:
-    """Inverse of :func:`epoch_to_timestamp` for ``timestamp_ntz`` values."""
-    return F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), _col(ts_ntz))
+    """Inverse of :func:`epoch_to_timestamp` for ``timestamp_ntz`` values.
+
+    Built from the calendar day and the clock fields, which read an NTZ value as it
+    is; ``timestamp_diff`` would pass through the session zone and lose an hour for
+    wall-clock times that zone skips at a daylight-saving change.
+    """
+    ts = _col(ts_ntz)
+    return (F.unix_date(F.to_date(ts)).cast("bigint") * 86400 + F.hour(ts) * 3600
+            + F.minute(ts) * 60 + F.second(ts))
 
 
 def utc_day(epoch_s: Column | str) -> Column:

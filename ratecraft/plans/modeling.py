@@ -130,9 +130,13 @@ def effect_shrinkage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: plain and penalized effect (best lambda) side by side, and the shrinkage."""
     st = study_for(spark, data_dir)
     lam, _ = st.best_lambda
-    return effects.shrinkage_report(st.train, lam if lam is not None else 0.0).select(
-        "item_id", "n", F.col("b_raw").alias("b_item_raw"), F.col("b_reg").alias("b_item_reg"),
-        "shrink")
+    report = effects.shrinkage_report(st.train, lam if lam is not None else 0.0)
+    if lam is None:
+        # No penalty could be chosen (every sweep RMSE is null): nothing to shrink by.
+        missing = F.lit(None).cast("double")
+        report = report.withColumn("b_reg", missing).withColumn("shrink", missing)
+    return report.select("item_id", "n", F.col("b_raw").alias("b_item_raw"),
+                         F.col("b_reg").alias("b_item_reg"), "shrink")
 
 
 def _final_regularized(st: RatingStudy, grid: list[float], mu: float | None) -> DataFrame:
@@ -156,8 +160,10 @@ def final_regularized_eval_no_leak(spark: SparkSession, data_dir: str) -> DataFr
     """Penalty chosen on the inner test set, refit on development, scored once on validation."""
     st = study_for(spark, data_dir)
     lam, _ = st.best_lambda
-    lam = lam if lam is not None else 0.0
     mu_dev = float(st.development.agg(F.avg("rating")).first()[0])
+    if lam is None:
+        # No penalty could be chosen on the inner split, so there is no model to score.
+        return spark.createDataFrame([(None, mu_dev, None)], "lam double, mu double, rmse double")
     sweep = _final_regularized(st, [lam], mu_dev)
     return sweep.select(F.lit(lam).alias("lam"), F.lit(mu_dev).alias("mu"), "rmse")
 

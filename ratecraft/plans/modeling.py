@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.metrics import missing_count, rmse
+from ratecraft.functions.titles import genre_tokens
 from ratecraft.operators import effects, splits
+from ratecraft.operators.joins import join_dimension
 from ratecraft.plans.study import (COARSE_GRID, EFFECT_KEYS, FINE_GRID, REGULARIZED_LAMBDA,
                                    RatingStudy, study_for)
 
@@ -192,3 +194,46 @@ def lambda_sweep_on_folds(spark: SparkSession, data_dir: str, k: int = 10,
                         F.avg("rmse")).alias("cv_rmse"),
                  F.count(F.lit(1)).alias("folds"))
             .select("lam", F.when(F.col("folds") == k, F.col("cv_rmse")).alias("cv_rmse")))
+
+
+def _error_summary(scored: DataFrame, *group_cols: str) -> DataFrame:
+    """Per group: n scored rows and RMSE of ``prediction`` (null if any is missing).
+
+    Count, sum and the missing flag are all partial aggregates, so a group holding a
+    large share of the rows is combined map-side before the shuffle.
+    """
+    return scored.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"), rmse(F.col("rating"), F.col("prediction")).alias("rmse"))
+
+
+def rmse_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag model test error per genre token; a row counts once per token of its item."""
+    scored = _lag_predictions(study_for(spark, data_dir))
+    tokens = scored.select(F.explode_outer(genre_tokens("genres")).alias("tag"),
+                           "rating", "prediction")
+    return _error_summary(tokens, "tag")
+
+
+def rmse_by_activity_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag model test error by the user's train activity in powers of ten.
+
+    The band is the number of decimal digits of the user's train count minus one,
+    which equals floor(log10(count)) exactly, without floating-point rounding. The
+    counts come from the user effect table, which already holds each user's train
+    rows, so no extra pass over train is needed.
+    """
+    st = study_for(spark, data_dir)
+    scored = _lag_predictions(st)
+    activity = st.lag_model.effects["user_id"].select("user_id", F.col("n").alias("train_n"))
+    banded = join_dimension(scored, activity, "user_id", "inner").withColumn(
+        "band", (F.length(F.col("train_n").cast("string")) - 1).cast("int"))
+    return banded.groupBy("band").agg(
+        F.count_distinct("user_id").alias("n_users"), F.count(F.lit(1)).alias("n"),
+        rmse(F.col("rating"), F.col("prediction")).alias("rmse"))
+
+
+def rmse_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag model test error per release decade of the title; unknown years form one group."""
+    scored = _lag_predictions(study_for(spark, data_dir)).withColumn(
+        "decade", (F.floor(F.col("release_year") / 10) * 10).cast("int"))
+    return _error_summary(scored, "decade")

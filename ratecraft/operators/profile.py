@@ -172,3 +172,42 @@ def table_overview(df: DataFrame) -> DataFrame:
 def preview_rows(df: DataFrame, n: int = 6) -> DataFrame:
     return (df.orderBy("user_id", "item_id").limit(n)
             .select("user_id", "item_id", "rating", "rated_at", "title", "genres"))
+
+
+def approx_distinct_users_items(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimates of the distinct users and items, one aggregate pass.
+
+    Each task keeps a fixed-size sketch per column and the sketches merge, so memory
+    stays constant however many ids there are. ``rsd`` is the relative standard
+    deviation of the estimate.
+    """
+    return df.agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("n_users_est"),
+                  F.approx_count_distinct("item_id", rsd).cast("double").alias("n_items_est"))
+
+
+def approx_quartiles_by(df: DataFrame, key: str, value: str = "rating",
+                        accuracy: int = 10000) -> DataFrame:
+    """Per ``key``: exact count and approximate quartiles of ``value``.
+
+    ``percentile_approx`` is a mergeable summary (partial aggregate), so a key that
+    holds a large share of the rows is summarized in every task before the shuffle
+    rather than collected into one; the rank error is at most n / ``accuracy``.
+    """
+    q = F.percentile_approx(F.col(value).cast("double"), [0.25, 0.5, 0.75], accuracy)
+    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+            .select(key, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+                    F.col("q")[2].alias("q3")))
+
+
+def top_items(df: DataFrame, k: int = 100, key: str = "item_id") -> DataFrame:
+    """The ``k`` most rated keys with their counts, ranked by count then key.
+
+    Counting is a distributed partial aggregate (one row per key per task, then one
+    per key after the shuffle) and the final order-and-limit keeps only ``k`` rows
+    per task, so no task or the driver ever holds more than ``k`` candidates. The
+    counts are exact, which meets any error bound on an estimate.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_est"))
+    top = counts.orderBy(F.desc("n_est"), F.asc(key)).limit(k)
+    order = Window.orderBy(F.desc("n_est"), F.asc(key))
+    return top.select(F.row_number().over(order).cast("int").alias("rank"), key, "n_est")

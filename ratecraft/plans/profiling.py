@@ -61,6 +61,9 @@ def reconcile_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.reconcile_tag_counts(profile.flag_totals(st.development, st.flags),
                                         profile.tag_stats(st.development), st.table("genre_vocab"))
 
+APPROX_SUMMARY_NUMERIC = ["user_id", "item_id", "rating", "rated_at"]
+
+
 def summarize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing count and exact six-number summary per column of the development set."""
     return profile.summarize_columns(_dev(spark, data_dir), SUMMARY_NUMERIC, SUMMARY_TEXT)
@@ -94,3 +97,29 @@ def negative_lag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """First six development rows in key order."""
     return profile.preview_rows(_dev(spark, data_dir), 6)
+
+
+def approx_distinct_users_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based estimates of the distinct users and items of the clean ratings."""
+    return profile.approx_distinct_users_items(study_for(spark, data_dir).clean)
+
+
+def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item of the clean ratings: rating count and approximate quartiles."""
+    return profile.approx_quartiles_by(study_for(spark, data_dir).clean, "item_id")
+
+
+def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most rated items of the clean ratings with their counts."""
+    return profile.top_items(study_for(spark, data_dir).clean, 100)
+
+
+def approx_summarize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing counts, exact extremes and approximate quartiles of the development set.
+
+    The quartiles come from mergeable quantile summaries with rank error at most
+    m / 10000, so the pass needs no sort of the whole column.
+    """
+    summary = profile.summarize_columns(_dev(spark, data_dir), APPROX_SUMMARY_NUMERIC,
+                                        exact=False, accuracy=10000)
+    return summary.select("column_name", "n", "n_null", "min", "q1", "median", "q3", "max")

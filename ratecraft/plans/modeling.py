@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.metrics import missing_count, rmse
 from ratecraft.functions.titles import genre_tokens
-from ratecraft.operators import effects, splits
+from ratecraft.operators import effects, factors, splits
 from ratecraft.operators.joins import join_dimension
 from ratecraft.plans.study import (COARSE_GRID, EFFECT_KEYS, FINE_GRID, REGULARIZED_LAMBDA,
                                    RatingStudy, study_for)
@@ -237,3 +237,94 @@ def rmse_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _lag_predictions(study_for(spark, data_dir)).withColumn(
         "decade", (F.floor(F.col("release_year") / 10) * 10).cast("int"))
     return _error_summary(scored, "decade")
+
+
+FACTOR_RANKS = list(range(1, 16))
+FACTOR_REGS = [0.01, 0.1]
+
+
+def _tuned_factors(st: RatingStudy, which: str) -> DataFrame:
+    """Cross-validated (rank, reg) grid on train (5 folds) or development (10 folds), kept per study."""
+    cache = st.__dict__.setdefault("_factor_tuning", {})
+    if which not in cache:
+        rows, k = (st.train, 5) if which == "train" else (st.development, 10)
+        folds = splits.assign_folds(rows.select("user_id", "item_id", "rating"), k, 17)
+        grid = factors.cross_validate(folds, "fold", FACTOR_RANKS, FACTOR_REGS, max_iter=10, seed=17)
+        cache[which] = st.ws.write(grid, f"factor_tuning_{which}")
+    return cache[which]
+
+
+def _best_setting(grid: DataFrame) -> tuple[int, float]:
+    best = grid.filter("is_best").first()
+    return int(best["rank"]), float(best["reg"])
+
+
+def tune_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold cross-validated RMSE of every factor rank 1..15 and penalty 0.01, 0.1 on train."""
+    return _tuned_factors(study_for(spark, data_dir), "train")
+
+
+def _factor_test_predictions(st: RatingStudy) -> DataFrame:
+    cache = st.__dict__.setdefault("_factor_predictions", {})
+    if "test" not in cache:
+        rank, reg = _best_setting(_tuned_factors(st, "train"))
+        model = factors.fit_factors(st.train, rank, reg, max_iter=30, seed=17)
+        users = st.ws.write(model.user_factors, "factor_users")
+        items = st.ws.write(model.item_factors, "factor_items")
+        scored = factors.predict_factors(st.test.select("user_id", "item_id", "rating"), users, items)
+        cache["test"] = st.ws.write(scored.select("user_id", "item_id", "rating", "prediction"),
+                                    "factor_test_predictions")
+    return cache["test"]
+
+
+def factor_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the tuned factor model on train for 30 iterations and predict every test rating."""
+    return _factor_test_predictions(study_for(spark, data_dir))
+
+
+def factor_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score test pairs with factor tables built from the mean, item and user effects.
+
+    User vector [1, b_user] and item vector [mu + b_item, 1]: their dot product is
+    mu + b_item + b_user, so the scoring path can be checked against the additive model.
+    """
+    st = study_for(spark, data_dir)
+    mu = st.train_mean
+    users = st.lag_model.effect("user_id", name="b").select(
+        "user_id", F.array(F.lit(1.0), F.col("b")).alias("features"))
+    items = st.lag_model.effect("item_id", name="b").select(
+        "item_id", F.array(F.lit(mu) + F.col("b"), F.lit(1.0)).alias("features"))
+    scored = factors.predict_factors(st.test.select("user_id", "item_id"), users, items)
+    return scored.select("user_id", "item_id", "prediction")
+
+
+def final_factor_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune on development with ten folds, refit for 30 iterations and score validation."""
+    st = study_for(spark, data_dir)
+    rank, reg = _best_setting(_tuned_factors(st, "development"))
+    model = factors.fit_factors(st.development, rank, reg, max_iter=30, seed=17)
+    scored = factors.predict_factors(st.validation.select("user_id", "item_id", "rating"),
+                                     model.user_factors, model.item_factors)
+    return scored.agg(rmse(F.col("rating"), F.col("prediction")).alias("rmse")).select(
+        F.lit(rank).cast("int").alias("rank"), F.lit(reg).alias("reg"), "rmse")
+
+
+def final_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine rows: the six additive models and the factor model on test, then both final models."""
+    st = study_for(spark, data_dir)
+    additive = model_leaderboard(spark, data_dir).select("step", "method", "rmse")
+    factor_test = factor_model_fit(spark, data_dir).agg(
+        rmse(F.col("rating"), F.col("prediction")).alias("rmse"))
+    rows = [
+        additive,
+        factor_test.select(F.lit(7).alias("step"), F.lit("factorization").alias("method"), "rmse"),
+        final_regularized_eval(spark, data_dir).select(
+            F.lit(8).alias("step"), F.lit("final_regularized").alias("method"), "rmse"),
+        final_factor_eval(spark, data_dir).select(
+            F.lit(9).alias("step"), F.lit("final_factorization").alias("method"), "rmse"),
+    ]
+    board = rows[0]
+    for r in rows[1:]:
+        board = board.unionByName(r)
+    board = board.select(F.col("step").cast("int").alias("step"), "method", "rmse")
+    return st.ws.write(board, "final_leaderboard").orderBy("step")

@@ -13,6 +13,7 @@ from ratecraft.functions.metrics import missing_count, rmse
 from ratecraft.functions.titles import genre_tokens
 from ratecraft.operators import effects, factors, splits
 from ratecraft.operators.joins import join_dimension
+from ratecraft.sources import text
 from ratecraft.plans.study import (COARSE_GRID, EFFECT_KEYS, FINE_GRID, REGULARIZED_LAMBDA,
                                    RatingStudy, study_for)
 
@@ -328,3 +329,11 @@ def final_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         board = board.unionByName(r)
     board = board.select(F.col("step").cast("int").alias("step"), "method", "rmse")
     return st.ws.write(board, "final_leaderboard").orderBy("step")
+
+
+def store_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the lag model's keyed test predictions to a folder and read them back by key."""
+    st = study_for(spark, data_dir)
+    path = st.ws.table_path("lag_test_predictions")
+    text.write_predictions(_lag_predictions(st).select("user_id", "item_id", "prediction"), path)
+    return text.read_predictions(spark, path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.titles import genre_tokens, release_year
 from ratecraft.operators import cleaning, features, splits
+from ratecraft.sources import text
 from ratecraft.plans.study import HOLDOUT_FRACTION, OUTER_SEED, study_for
 
 
@@ -105,3 +106,15 @@ def unparsed_title_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue titles whose release year cannot be read from the end of the title."""
     titles = study_for(spark, data_dir).table("titles")
     return titles.filter(release_year("title").isNull()).select("item_id", "title")
+
+
+def export_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write train and test as 'user item rating' text folders and return the lines read back."""
+    st = study_for(spark, data_dir)
+    parts = []
+    for name, rows in (("train", st.train), ("test", st.test)):
+        path = st.ws.table_path(f"triplets_{name}")
+        text.write_triplets(rows, path)
+        parts.append(text.read_triplets(spark, path).select(F.lit(name).alias("set"), "*"))
+    return parts[0].unionByName(parts[1])
+

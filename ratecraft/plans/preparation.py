@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.titles import genre_tokens, release_year
-from ratecraft.operators import cleaning, features, splits
+from ratecraft.operators import cleaning, features, ingest, splits
 from ratecraft.sources import text
 from ratecraft.plans.study import HOLDOUT_FRACTION, OUTER_SEED, study_for
 
@@ -118,3 +118,26 @@ def export_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(text.read_triplets(spark, path).select(F.lit(name).alias("set"), "*"))
     return parts[0].unionByName(parts[1])
 
+
+
+def _parsed_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    st = study_for(spark, data_dir)
+    cache = st.__dict__.setdefault("_rating_lines", {})
+    if "parsed" not in cache:
+        counted = ingest.earliest_copies(st.table("rating_lines"))
+        cache["parsed"] = st.ws.write(ingest.parse_rating_lines(counted), "rating_lines_parsed")
+    return cache["parsed"]
+
+
+def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted rating lines (earliest copy of each delivered line), written as a table."""
+    st = study_for(spark, data_dir)
+    return st.ws.write(ingest.accepted_ratings(_parsed_rating_lines(spark, data_dir)),
+                       "rating_lines_accepted")
+
+
+def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of counted rating lines that fail parsing, with the first rule broken."""
+    st = study_for(spark, data_dir)
+    return st.ws.write(ingest.rejected_lines(_parsed_rating_lines(spark, data_dir)),
+                       "rating_lines_rejected")

@@ -10,7 +10,8 @@ from tests.compare import compare
 
 ODD_JOBS = ["clean_ratings", "build_enriched_ratings", "duplicate_ratings_report",
             "orphan_ratings_report", "unparsed_title_years", "unknown_genre_tokens",
-            "shared_title_items", "distinct_counts", "rating_distribution", "tag_stats"]
+            "shared_title_items", "distinct_counts", "rating_distribution", "tag_stats",
+            "ingest_rating_lines", "rating_line_rejects"]
 
 
 def odd_dir(data_root):

@@ -86,17 +86,19 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int = COORDI
     top = size * (np.log(size) + 2) / weights.sum()
     while True:
         darts, heights = [], []
-        alive, height, throw = seeds, np.zeros(len(seeds)), 0
-        room = width
+        alive, height, room, thrown = seeds, np.zeros(len(seeds)), width, 0
+        each = int(np.ceil(top))
         while len(alive):
-            throw += 1
-            dart = mixed(alive + np.array([throw], np.uint64) * _MIX[0])
-            height = height - np.log(((dart >> np.uint64(11)).astype(float) + 0.5) / 2**53)
-            low = height < top
-            alive, height, room, dart = alive[low], height[low], room[low], dart[low]
-            hit = (mixed(dart) >> np.uint64(40)).astype(float) / 2**24 < room
+            throws = np.arange(thrown + 1, thrown + each + 1, dtype=np.uint64) * _MIX[0]
+            dart = mixed(alive[:, None] + throws)
+            up = height[:, None] - np.log(((dart >> np.uint64(11)).astype(float) + 0.5) / 2**53).cumsum(axis=1)
+            hit = up < top
+            if room.min() < 1:
+                hit &= (mixed(dart) >> np.uint64(40)).astype(float) / 2**24 < room[:, None]
             darts.append(dart[hit])
-            heights.append(height[hit])
+            heights.append(up[hit])
+            low = up[:, -1] < top
+            alive, height, room, thrown = alive[low], up[low, -1], room[low], thrown + each
         dart, height = np.concatenate(darts), np.concatenate(heights)
         coordinate = (mixed(dart ^ _MIX[1]) % np.uint64(size)).astype(np.int64)
         if len(np.unique(coordinate)) == size:

@@ -33,53 +33,52 @@ END_ID = 0
 GROUPS = 12
 #: Pieces up to this part of a sequence are small.
 SMALL_PART = 4
-#: Words whose ids a worker remembers; it starts afresh when there are more.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a worker remembers.
+REMEMBERED_WORDS = 1_600_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
 # -- tokens -------------------------------------------------------------------------------
-class WordEncoder:
-    """Token ids of texts as little-endian bytes, each distinct word encoded once.
+class WordIds(dict):
+    """Token ids of words as little-endian bytes, looked up once per distinct word.
 
-    The tokenizer never joins text across a space or a line break, so the ids of a text
-    are those of its parts in turn. A word of letters before a full stop or a comma is two
-    parts as well.
+    Of more than REMEMBERED_WORDS words, those not met again for long are forgotten.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
+        self.earlier: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.ids: dict[str, bytes] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.ids) + len(words) > REMEMBERED_WORDS:
-            self.ids = {}
-        parts = {w[:-1] if w[-1:] in (".", ",") and w[:-1].isalpha() else w for w in words}
-        parts = list((parts | {".", ","}) - self.ids.keys())
-        for part, encoded in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            self.ids[part] = np.array(encoded.ids, dtype="<u4").tobytes()
-        for word in words - self.ids.keys():
-            self.ids[word] = self.ids[word[:-1]] + self.ids[word[-1]]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [((t.lower() if t.isascii() else t).replace("\n", " ").split(" ") if t else [])
-                 for t in texts]
-        known = self.ids.keys()
-        if new := {w for words in split for w in words if w not in known}:
-            self._learn(new)
-            if any(w not in self.ids for words in split for w in words):
-                self._learn({w for words in split for w in words})
-        return [b"".join([self.ids[w] for w in words]) for words in split]
+
+    def __missing__(self, word: str) -> bytes:
+        if word[-1:] in (".", ",") and word[:-1].isalpha():
+            # Letters and the mark after them are always separate tokens.
+            return self[word[:-1]] + self[word[-1]]
+        if len(self) >= REMEMBERED_WORDS // 2:
+            self.earlier = dict(self)
+            self.clear()
+        ids = self.earlier.pop(word, None)
+        if ids is None:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of ``text``: the tokenizer joins nothing across a space or a line break."""
+        if not text:
+            return b""
+        words = (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
+        return b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder per worker, so that its words stay known from task to task."""
-    return WordEncoder(tokenizer_json)
+def worker_words(tokenizer_json: str) -> WordIds:
+    """One dictionary per worker, so that its words stay known from task to task."""
+    return WordIds(tokenizer_json)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -95,13 +94,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
                         ("length", pa.int64()), ("ids_crc32", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(tokenizer_json)
+        words = worker_words(tokenizer_json)
         for whole in batches:
             for begin in range(0, whole.num_rows, 500):
                 batch = whole.slice(begin, 500)
                 rows = []
-                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
-                    ids += END_ID.to_bytes(4, "little")
+                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                    ids = words.encode(text) + END_ID.to_bytes(4, "little")
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at:at + 4 * capacity]
                         rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -150,13 +150,25 @@ def _final_regularized(st: RatingStudy, grid: list[float], mu: float | None) ->
     return effects.rmse_per_lambda(scored, grid)
 
 
+def _leaderboard_row(st: RatingStudy, step: int, method: str, scored: DataFrame) -> DataFrame:
+    """Write one row of the final leaderboard, once per study, and return it."""
+    rows = st.__dict__.setdefault("_leaderboard", {})
+    if step not in rows:
+        rows[step] = st.ws.write(scored.select(F.lit(step).alias("step"), F.lit(method).alias("method"), "rmse"),
+                                 f"leaderboard_{step}")
+    return rows[step]
+
+
 def final_regularized_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalty chosen on validation over 3..8 by 0.1, model refit on development centred on
     the train mean, scored on validation (the original analysis' choice, which leaks)."""
     st = study_for(spark, data_dir)
     mu = st.train_mean
-    best = effects.best_lambda(_final_regularized(st, FINE_GRID, mu))
-    return best.select("lam", F.lit(mu).alias("mu"), "rmse")
+    if "_final_regularized" not in st.__dict__:
+        best = effects.best_lambda(_final_regularized(st, FINE_GRID, mu))
+        st.__dict__["_final_regularized"] = st.ws.write(best.select("lam", F.lit(mu).alias("mu"), "rmse"), "final")
+        _leaderboard_row(st, 8, "final_regularized", st.__dict__["_final_regularized"])
+    return st.__dict__["_final_regularized"]
 
 
 def final_regularized_eval_no_leak(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,12 +314,16 @@ def factor_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_factor_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune on development with ten folds, refit for 30 iterations and score validation."""
     st = study_for(spark, data_dir)
-    rank, reg = _best_setting(_tuned_factors(st, "development"))
-    model = factors.fit_factors(st.development, rank, reg, max_iter=30, seed=17)
-    scored = factors.predict_factors(st.validation.select("user_id", "item_id", "rating"),
-                                     model.user_factors, model.item_factors)
-    return scored.agg(rmse(F.col("rating"), F.col("prediction")).alias("rmse")).select(
-        F.lit(rank).cast("int").alias("rank"), F.lit(reg).alias("reg"), "rmse")
+    if "_final_factors" not in st.__dict__:
+        rank, reg = _best_setting(_tuned_factors(st, "development"))
+        model = factors.fit_factors(st.development, rank, reg, max_iter=30, seed=17)
+        scored = factors.predict_factors(st.validation.select("user_id", "item_id", "rating"),
+                                         model.user_factors, model.item_factors)
+        st.__dict__["_final_factors"] = st.ws.write(
+            scored.agg(rmse(F.col("rating"), F.col("prediction")).alias("rmse")).select(
+                F.lit(rank).cast("int").alias("rank"), F.lit(reg).alias("reg"), "rmse"), "final_factors")
+        _leaderboard_row(st, 9, "final_factorization", st.__dict__["_final_factors"])
+    return st.__dict__["_final_factors"]
 
 
 def final_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,10 +335,8 @@ def final_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [
         additive,
         factor_test.select(F.lit(7).alias("step"), F.lit("factorization").alias("method"), "rmse"),
-        final_regularized_eval(spark, data_dir).select(
-            F.lit(8).alias("step"), F.lit("final_regularized").alias("method"), "rmse"),
-        final_factor_eval(spark, data_dir).select(
-            F.lit(9).alias("step"), F.lit("final_factorization").alias("method"), "rmse"),
+        _leaderboard_row(st, 8, "final_regularized", final_regularized_eval(spark, data_dir)),
+        _leaderboard_row(st, 9, "final_factorization", final_factor_eval(spark, data_dir)),
     ]
     board = rows[0]
     for r in rows[1:]:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.titles import genre_tokens, release_year
 from ratecraft.operators import cleaning, features, ingest, splits
-from ratecraft.sources import text
-from ratecraft.plans.study import HOLDOUT_FRACTION, OUTER_SEED, study_for
+from ratecraft.sources import archives, text
+from ratecraft.plans.study import HOLDOUT_FRACTION, OUTER_SEED, RatingStudy, study_for
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,24 +120,67 @@ def export_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-def _parsed_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _rating_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Accepted and rejected rating lines, both written as tables from the same parsed lines."""
     st = study_for(spark, data_dir)
-    cache = st.__dict__.setdefault("_rating_lines", {})
-    if "parsed" not in cache:
-        counted = ingest.earliest_copies(st.table("rating_lines"))
-        cache["parsed"] = st.ws.write(ingest.parse_rating_lines(counted), "rating_lines_parsed")
-    return cache["parsed"]
+    if "_rating_lines" not in st.__dict__:
+        parsed = st.ws.write(ingest.parse_rating_lines(ingest.earliest_copies(st.table("rating_lines"))), "parsed")
+        st.__dict__["_rating_lines"] = (st.ws.write(ingest.accepted_ratings(parsed), "rating_lines_accepted"),
+                                        st.ws.write(ingest.rejected_lines(parsed), "rating_lines_rejected"))
+    return st.__dict__["_rating_lines"]
 
 
 def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted rating lines (earliest copy of each delivered line), written as a table."""
-    st = study_for(spark, data_dir)
-    return st.ws.write(ingest.accepted_ratings(_parsed_rating_lines(spark, data_dir)),
-                       "rating_lines_accepted")
+    return _rating_lines(spark, data_dir)[0]
 
 
 def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of counted rating lines that fail parsing, with the first rule broken."""
+    return _rating_lines(spark, data_dir)[1]
+
+
+TITLE_LINE = ["source_file", "line_no", "item_id", "title", "genres", "received_at"]
+
+
+def _title_lines(st: RatingStudy, lines: DataFrame, name: str) -> DataFrame:
+    """Write accepted and rejected catalogue lines as tables and return the accepted ones."""
+    parsed = st.ws.write(ingest.parse_title_lines(lines), f"{name}_parsed")
+    st.ws.write(parsed.filter("item_id IS NULL").select("source_file", "line_no", "value", "received_at"),
+                f"{name}_rejected")
+    return st.ws.write(parsed.filter("item_id IS NOT NULL").select(*TITLE_LINE), f"{name}_accepted")
+
+
+def ingest_title_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted catalogue lines (earliest copy of each delivered line), written as a table."""
+    st = study_for(spark, data_dir)
+    return _title_lines(st, ingest.earliest_copies(st.table("title_lines")), "title_lines")
+
+
+def upsert_title_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue with each item's latest delivered title and genres, written as a table."""
+    st = study_for(spark, data_dir)
+    return st.ws.write(ingest.upsert_titles(st.table("titles"), ingest_title_lines(spark, data_dir)), "catalogue")
+
+
+def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which uploaded bundles open, and what is in them?"""
+    return archives.archive_members(study_for(spark, data_dir).table("archives"))
+
+
+def ingest_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted ratings of all uploaded bundles.
+
+    Also writes tables of the bundles that do not open and of the catalogue lines inside
+    the others.
+    """
     st = study_for(spark, data_dir)
-    return st.ws.write(ingest.rejected_lines(_parsed_rating_lines(spark, data_dir)),
-                       "rating_lines_rejected")
+    bundles = st.table("archives")
+    st.ws.write(archives.archive_members(bundles).filter("NOT readable").select("archive_name"), "unreadable_archives")
+    as_file = F.concat_ws("/", "archive_name", "member").alias("source_file")
+    titles = archives.archive_lines(bundles, "/movies.dat").select(
+        as_file, "line_no", "value", F.col("uploaded_at").alias("received_at"))
+    _title_lines(st, titles, "archive_titles")
+    lines = archives.archive_lines(bundles, "/ratings.dat").withColumnRenamed("uploaded_at", "received_at")
+    return st.ws.write(ingest.parse_rating_lines(lines).filter("reason IS NULL").select(
+        "archive_name", "member", "line_no", "user_id", "item_id", "rating", "epoch_s"), "archive_ratings")

@@ -130,14 +130,27 @@ class RatingStudy:
                                     materialize=self._materializer(f"reg_{str(lam).replace('.', '_')}"))
 
 
-_STUDIES: dict[tuple[str, str], RatingStudy] = {}
+_STUDIES: dict[tuple[str, str], tuple[tuple, RatingStudy]] = {}
 _LOCK = threading.Lock()
 
 
 def study_for(spark: SparkSession, data_dir: str) -> RatingStudy:
-    """The study of ``data_dir`` for this Spark application, created on first use."""
+    """The study of ``data_dir`` for this Spark application.
+
+    It is created on first use, and again once a file of a table it reads has changed. The
+    tables of the former study stay until it is released, since results may still read them.
+    """
     key = (spark.sparkContext.applicationId, str(data_dir).rstrip("/"))
+    now = tables.file_versions(spark, data_dir)
+    with _LOCK:
+        if key not in _STUDIES or _STUDIES[key][0] != now:
+            _STUDIES[key] = now, RatingStudy(spark, data_dir)
+        return _STUDIES[key][1]
+
+
+def release_study(spark: SparkSession, data_dir: str) -> None:
+    """Forget the study of ``data_dir`` and delete the tables it has written."""
     with _LOCK:
-        if key not in _STUDIES:
-            _STUDIES[key] = RatingStudy(spark, data_dir)
-        return _STUDIES[key]
+        found = _STUDIES.pop((spark.sparkContext.applicationId, str(data_dir).rstrip("/")), None)
+    if found:
+        found[1].ws.release()

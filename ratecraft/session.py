@@ -55,15 +55,17 @@ class Workspace:
         self.path = f"{(root or checkpoint_root(spark)).rstrip('/')}/ratecraft-{uuid.uuid4().hex}"
 
     def table_path(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        """A new path for a table; tables written before keep theirs, and stay readable."""
+        return f"{self.path}/{name}-{uuid.uuid4().hex[:8]}"
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as Parquet table ``name`` and return the table read back."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.table_path(name))
-        return self.read(name)
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(name))
+        """Write ``df`` as a Parquet table of its own and return the table read back."""
+        path = self.table_path(name)
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def release(self) -> None:
+        """Delete all tables of this workspace; DataFrames that read them stop working."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -26,13 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ratings")
-
-
-def read_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "titles")
-
-
-def read_genre_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "genre_vocab")
+def file_versions(spark: SparkSession, data_dir: str) -> tuple[tuple[str, int, int], ...]:
+    """Path, size and time of change of every file of the tables in ``data_dir``."""
+    found = []
+    for name in SCHEMAS:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path):
+            found += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in files.listStatus(path)]
+    return tuple(sorted(found))

@@ -14,7 +14,7 @@ TRIPLET_SCHEMA = "user_id bigint, item_id bigint, rating double"
 
 
 def write_triplets(df: DataFrame, path: str) -> None:
-    """Write ``user_id item_id rating`` lines to the folder ``path`` (replaced if present).
+    """Write ``user_id item_id rating`` lines to the folder ``path`` (which must not exist).
 
     Ids are written as plain integers and ratings in the shortest decimal form that
     reads back to the same double.
@@ -22,7 +22,7 @@ def write_triplets(df: DataFrame, path: str) -> None:
     line = F.concat_ws(" ", F.col("user_id").cast("bigint").cast("string"),
                        F.col("item_id").cast("bigint").cast("string"),
                        F.col("rating").cast("double").cast("string"))
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.text(path)
 
 
 def parse_triplets(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -33,9 +33,9 @@ def parse_triplets(lines: DataFrame, column: str = "value") -> DataFrame:
     parts = F.split(F.col(column), " ")
     typed = lines.select(
         F.size(parts).alias("__n"),
-        parts[0].try_cast("bigint").alias("user_id"),
-        parts[1].try_cast("bigint").alias("item_id"),
-        parts[2].try_cast("double").alias("rating"))
+        F.get(parts, 0).try_cast("bigint").alias("user_id"),
+        F.get(parts, 1).try_cast("bigint").alias("item_id"),
+        F.when(F.get(parts, 2).rlike(r"^[-+0-9.eE]+\z"), F.get(parts, 2)).try_cast("double").alias("rating"))
     ok = ((F.col("__n") == 3) & F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
           & F.col("rating").isNotNull())
     return typed.filter(ok).select("user_id", "item_id", "rating")
@@ -54,7 +54,7 @@ def write_predictions(df: DataFrame, path: str) -> None:
     """
     (df.select(F.col("user_id").cast("bigint"), F.col("item_id").cast("bigint"),
                F.col("prediction").cast("double"))
-     .write.mode("overwrite").parquet(path))
+     .write.parquet(path))
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:

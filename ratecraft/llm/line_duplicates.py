@@ -66,12 +66,9 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         shared >= least_common(F.size("ours"), F.size("theirs"))).select("at", "earlier")
 
 
-def prefix_words(sets: DataFrame) -> DataFrame:
-    """The rarest words of each line, one of which any match must share: at, n, word, place."""
-    n = F.size("words")
-    length = n - F.ceil(PERCENT * n / F.lit(100) - 1e-9) + 1
-    return sets.select("at", n.alias("n"), F.posexplode(F.slice("words", F.lit(1), length.cast("int")))
-                       .alias("place", "word"))
+def prefix_length(n: Column) -> Column:
+    """How many of the rarest of ``n`` words any match must share one of."""
+    return (n - F.ceil(PERCENT * n / F.lit(100) - 1e-9) + 1).cast("int")
 
 
 def possible(n: str, place: str, m: str, other: str) -> Column:
@@ -94,22 +91,24 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     at = F.struct("doc_id", "line").alias("at")
     lines = line_words(docs.filter("doc_id IS NOT NULL"))
-    sets = inputs.stored(lines.select(at, rarest_first(F.col("words"), rarity_letters(lines)).alias("words")), "sets")
+    words = lines.select(at, rarest_first(F.col("words"), rarity_letters(lines)).alias("words"))
+    # Only the last comparison reads all words; what comes before reads the short columns.
+    sets = inputs.stored(words.select("at", "words", F.size("words").alias("n"), F.xxhash64("words").alias("content"),
+                                      F.slice("words", F.lit(1), prefix_length(F.size("words"))).alias("rare")), "sets")
 
-    content = sets.select("at", F.xxhash64("words").alias("content"))
-    firsts = content.groupBy("content").agg(F.min("at").alias("earlier"))
-    copies = inputs.stored(content.join(firsts, "content").filter("at > earlier").select("at", "earlier"), "copies")
-    single = sets.join(copies, "at", "left_anti")
+    firsts = sets.groupBy("content").agg(F.min("at").alias("earlier"))
+    copies = inputs.stored(sets.select("at", "content").join(firsts, "content").filter("at > earlier")
+                           .select("at", "earlier"), "copies")
+    single = inputs.stored(sets.select("at", "n", "rare").join(copies, "at", "left_anti"), "single")
 
-    rare = inputs.stored(single.select("at", F.size("words").alias("n"), F.explode(
-        F.slice("words", 1, LEADER_WORDS)).alias("word")), "rare")
+    rare = single.select("at", "n", F.explode(F.slice("rare", 1, LEADER_WORDS)).alias("word"))
     leaders = rare.groupBy("word").agg(F.min(F.struct("at", "n")).alias("lead"))
     led = (rare.join(leaders, "word").filter((F.col("at") > F.col("lead.at")) & (PERCENT * F.col("n") <= 100 * F.col("lead.n"))
                                              & (PERCENT * F.col("lead.n") <= 100 * F.col("n")))
            .select("at", F.col("lead.at").alias("earlier")).distinct())
     variants = inputs.stored(compared(led, sets).groupBy("at").agg(F.min("earlier").alias("earlier")), "variants")
 
-    left = prefix_words(single.join(variants, "at", "left_anti"))
+    left = single.join(variants, "at", "left_anti").select("at", "n", F.posexplode("rare").alias("place", "word"))
     other = left.select(F.col("at").alias("earlier"), F.col("n").alias("m"), F.col("place").alias("other"), "word")
     met = left.join(other, "word").filter((F.col("at") > F.col("earlier")) & possible("n", "place", "m", "other"))
     rest = compared(met.select("at", "earlier").distinct(), sets).groupBy("at").agg(F.min("earlier").alias("earlier"))

@@ -12,44 +12,46 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.llm import inputs
+from ratecraft.operators.joins import join_dimension
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Lines with fewer distinct words say too little to be called repeats.
 MIN_WORDS = 5
 #: Similarity in percent, so that limits are whole numbers.
 PERCENT = 80
-#: Word counts are kept per hash bucket; each count fits in a letter.
+#: Word counts are kept per hash bucket, a power of two.
 BUCKETS = 1 << 16
 LEADER_WORDS = 3
 
 
 def line_words(docs: DataFrame) -> DataFrame:
-    """Every line of every text: doc_id, line (from 0), and the hashes of its distinct words."""
+    """Every line of every text: at (doc_id, line from 0), its distinct words as hashes, and how many.
+
+    A hash has 32 bits, which keeps this table about as large as the compressed texts. In a
+    pair of 100-word lines, two different words look equal once in 400,000 times.
+    """
     words = F.array_distinct(F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)),
-                                         lambda w: F.xxhash64(w)))
+                                         lambda w: F.hash(w)))
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-            .select("doc_id", "line", words.alias("words")).filter(F.size("words") >= MIN_WORDS))
+            .select(F.struct("doc_id", "line").alias("at"), words.alias("words")).withColumn("n", F.size("words")))
 
 
-def rarity_letters(lines: DataFrame) -> str:
-    """One letter per hash bucket, later in the alphabet the more words fall into it.
+def bucket_ranks(lines: DataFrame) -> Column:
+    """For each hash bucket, 2^33 times the rank of its number of words: rare before frequent.
 
-    However large the corpus, this is a text of BUCKETS letters.
+    However large the corpus, this is a constant of BUCKETS numbers.
     """
-    counts = (lines.select(F.explode("words").alias("w")).groupBy(F.pmod("w", F.lit(BUCKETS)).alias("bucket"))
-              .agg(F.floor(F.log2(F.count("*"))).cast("int").alias("size")).collect())
-    letters = ["@"] * BUCKETS
-    for row in counts:
-        letters[row["bucket"]] = chr(ord("A") + row["size"])
-    return "".join(letters)
+    counts = (lines.select(F.explode("words").alias("w")).groupBy(F.col("w").bitwiseAND(BUCKETS - 1).alias("bucket"))
+              .agg(F.count("*").alias("size")).collect())
+    ranks = [0] * BUCKETS
+    for rank, row in enumerate(sorted(counts, key=lambda r: (r["size"], r["bucket"]))):
+        ranks[row["bucket"]] = rank << 33
+    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
 
 
-def rarest_first(words: Column, letters: str) -> Column:
-    """``words`` sorted from rare to frequent; the order is the same in every line."""
-    sizes = F.split(F.lit(letters), "")
-    keyed = F.transform(words, lambda w: F.shiftleft(F.ascii(F.get(sizes, F.pmod(w, F.lit(BUCKETS)).cast("int")))
-                                                     .cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(w, 8)))
-    return F.sort_array(keyed)
+def rarest_first(words: Column, ranks: Column) -> Column:
+    """``words`` as numbers, sorted from rare to frequent; the order is the same in every line."""
+    return F.sort_array(F.transform(words, lambda w: F.get(ranks, w.bitwiseAND(BUCKETS - 1)) + w))
 
 
 def least_common(n: Column, m: Column) -> Column:
@@ -57,13 +59,24 @@ def least_common(n: Column, m: Column) -> Column:
     return F.ceil(PERCENT * (n + m) / F.lit(100 + PERCENT) - 1e-9)
 
 
+def may_match(n: Column, parity: Column, m: Column, other: Column) -> Column:
+    """False only if lines of ``n`` and ``m`` words differ in too many words to match.
+
+    A word flips one of 64 bits, so two lines differ in at least as many words as bits.
+    """
+    return F.bit_count(parity.bitwiseXOR(other)) <= n + m - 2 * least_common(n, m)
+
+
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The matching ones of ``pairs`` (at, earlier), by their full sets of words."""
-    ours = sets.select("at", F.col("words").alias("ours"))
-    theirs = sets.select(F.col("at").alias("earlier"), F.col("words").alias("theirs"))
+    """For each line of ``pairs`` (at, earlier) with a match, by the full sets of words: the first match."""
+    pairs = inputs.stored(pairs.distinct(), "pairs")
+    named = pairs.select("at").union(pairs.select("earlier")).distinct()
+    words = inputs.stored(join_dimension(sets.select("at", "words"), named, "at", "left_semi"), "words")
+    ours = words.select("at", F.col("words").alias("ours"))
+    theirs = words.select(F.col("at").alias("earlier"), F.col("words").alias("theirs"))
     shared = F.size(F.array_intersect("ours", "theirs"))
     return pairs.join(ours, "at").join(theirs, "earlier").filter(
-        shared >= least_common(F.size("ours"), F.size("theirs"))).select("at", "earlier")
+        shared >= least_common(F.size("ours"), F.size("theirs"))).groupBy("at").agg(F.min("earlier").alias("earlier"))
 
 
 def prefix_length(n: Column) -> Column:
@@ -89,29 +102,32 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Null texts, null ids and lines with fewer than five distinct words take no part. An
     empty table gives an empty result.
     """
-    at = F.struct("doc_id", "line").alias("at")
-    lines = line_words(docs.filter("doc_id IS NOT NULL"))
-    words = lines.select(at, rarest_first(F.col("words"), rarity_letters(lines)).alias("words"))
-    # Only the last comparison reads all words; what comes before reads the short columns.
-    sets = inputs.stored(words.select("at", "words", F.size("words").alias("n"), F.xxhash64("words").alias("content"),
-                                      F.slice("words", F.lit(1), prefix_length(F.size("words"))).alias("rare")), "sets")
-
-    firsts = sets.groupBy("content").agg(F.min("at").alias("earlier"))
-    copies = inputs.stored(sets.select("at", "content").join(firsts, "content").filter("at > earlier")
+    sets = inputs.stored(line_words(docs.filter("doc_id IS NOT NULL")), "sets").filter(F.col("n") >= MIN_WORDS)
+    # Only the comparisons read all words; what comes before reads these short columns.
+    ordered = sets.select("at", "n", F.expr("aggregate(words, 0L, (a, w) -> a ^ shiftleft(1L, w))").alias("parity"),
+                          rarest_first(F.col("words"), bucket_ranks(sets)).alias("words"))
+    short = inputs.stored(ordered.select("at", "n", "parity", F.xxhash64("words").alias("content"), F.slice(
+        "words", F.lit(1), prefix_length(F.col("n"))).alias("rare")), "short")
+
+    firsts = short.groupBy("content").agg(F.min("at").alias("earlier"), F.count("*").alias("lines")).filter("lines > 1")
+    copies = inputs.stored(short.select("at", "content").join(firsts, "content").filter("at > earlier")
                            .select("at", "earlier"), "copies")
-    single = inputs.stored(sets.select("at", "n", "rare").join(copies, "at", "left_anti"), "single")
-
-    rare = single.select("at", "n", F.explode(F.slice("rare", 1, LEADER_WORDS)).alias("word"))
-    leaders = rare.groupBy("word").agg(F.min(F.struct("at", "n")).alias("lead"))
-    led = (rare.join(leaders, "word").filter((F.col("at") > F.col("lead.at")) & (PERCENT * F.col("n") <= 100 * F.col("lead.n"))
-                                             & (PERCENT * F.col("lead.n") <= 100 * F.col("n")))
-           .select("at", F.col("lead.at").alias("earlier")).distinct())
-    variants = inputs.stored(compared(led, sets).groupBy("at").agg(F.min("earlier").alias("earlier")), "variants")
-
-    left = single.join(variants, "at", "left_anti").select("at", "n", F.posexplode("rare").alias("place", "word"))
-    other = left.select(F.col("at").alias("earlier"), F.col("n").alias("m"), F.col("place").alias("other"), "word")
-    met = left.join(other, "word").filter((F.col("at") > F.col("earlier")) & possible("n", "place", "m", "other"))
-    rest = compared(met.select("at", "earlier").distinct(), sets).groupBy("at").agg(F.min("earlier").alias("earlier"))
+    single = inputs.stored(short.drop("content").join(copies, "at", "left_anti"), "single")
+
+    rare = single.select("at", "n", "parity", F.explode(F.slice("rare", 1, LEADER_WORDS)).alias("word"))
+    leaders = rare.groupBy("word").agg(F.min(F.struct("at", "n", "parity")).alias("lead"), F.count("*").alias("lines"))
+    led = (rare.join(leaders.filter("lines > 1"), "word")
+           .filter((F.col("at") > F.col("lead.at")) & (PERCENT * F.col("n") <= 100 * F.col("lead.n"))
+                   & (PERCENT * F.col("lead.n") <= 100 * F.col("n"))
+                   & may_match(F.col("n"), F.col("parity"), F.col("lead.n"), F.col("lead.parity"))))
+    variants = inputs.stored(compared(led.select("at", F.col("lead.at").alias("earlier")), sets), "variants")
+
+    left = single.join(variants, "at", "left_anti").select("at", "n", "parity", F.posexplode("rare").alias("place", "word"))
+    # Both sides are the same rows, so Spark shuffles them once.
+    met = left.alias("a").join(left.alias("b"), F.col("a.word") == F.col("b.word")).filter(
+        (F.col("a.at") > F.col("b.at")) & possible("a.n", "a.place", "b.n", "b.place")
+        & may_match(F.col("a.n"), F.col("a.parity"), F.col("b.n"), F.col("b.parity")))
+    rest = compared(met.select(F.col("a.at").alias("at"), F.col("b.at").alias("earlier")), sets)
     return inputs.stored(copies.unionByName(variants).unionByName(rest).select(
         "at.doc_id", "at.line", F.col("earlier.doc_id").alias("earlier_doc_id"),
         F.col("earlier.line").alias("earlier_line")), "repeated")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm import inputs
 from ratecraft.operators.joins import join_dimension
+from ratecraft.session import Workspace
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Lines with fewer distinct words say too little to be called repeats.
@@ -106,13 +107,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # Only the comparisons read all words; what comes before reads these short columns.
     ordered = sets.select("at", "n", F.expr("aggregate(words, 0L, (a, w) -> a ^ shiftleft(1L, w))").alias("parity"),
                           rarest_first(F.col("words"), bucket_ranks(sets)).alias("words"))
-    short = inputs.stored(ordered.select("at", "n", "parity", F.xxhash64("words").alias("content"), F.slice(
+    scratch = Workspace(docs.sparkSession)
+    short = scratch.write(ordered.select("at", "n", "parity", F.xxhash64("words").alias("content"), F.slice(
         "words", F.lit(1), prefix_length(F.col("n"))).alias("rare")), "short")
 
-    firsts = short.groupBy("content").agg(F.min("at").alias("earlier"), F.count("*").alias("lines")).filter("lines > 1")
-    copies = inputs.stored(short.select("at", "content").join(firsts, "content").filter("at > earlier")
-                           .select("at", "earlier"), "copies")
-    single = inputs.stored(short.drop("content").join(copies, "at", "left_anti"), "single")
+    firsts = short.groupBy("content").agg(F.min("at").alias("earlier"))
+    marked = inputs.stored(short.join(firsts, "content").select(
+        "at", "earlier", *[F.when(F.col("at") == F.col("earlier"), F.col(c)).alias(c) for c in ("n", "parity", "rare")]),
+        "marked")
+    scratch.release()
+    copies = marked.filter("n IS NULL").select("at", "earlier")
+    single = marked.filter("n IS NOT NULL").drop("earlier")
 
     rare = single.select("at", "n", "parity", F.explode(F.slice("rare", 1, LEADER_WORDS)).alias("word"))
     leaders = rare.groupBy("word").agg(F.min(F.struct("at", "n", "parity")).alias("lead"), F.count("*").alias("lines"))

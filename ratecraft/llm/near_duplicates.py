@@ -25,6 +25,8 @@ COORDINATES = 256
 #: Documents that agree in all coordinates of a band are compared.
 BAND = 6
 BANDS = 25
+#: About so many documents on each side are compared at a time.
+BLOCK = 1024
 
 _MIX = [np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15)]
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -133,19 +135,71 @@ def signatures(docs: DataFrame) -> DataFrame:
         sign, "doc_id bigint, content bigint, bands array<bigint>, bytes binary")
 
 
+def agreement(similarity: float) -> float:
+    """The share of equal signature bytes at ``similarity``; one byte in 256 is equal by chance."""
+    return similarity + (1 - similarity) / 256
+
+
 def similar(pairs: DataFrame, similarity: float) -> DataFrame:
     """The rows of ``pairs`` (a, b, ours, theirs) whose signatures agree often enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ours, theirs = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, COORDINATES)
                             for c in ("ours", "theirs"))
-            # One byte in 256 is equal by chance.
-            estimate = ((ours == theirs).mean(axis=1) - 1 / 256) / (1 - 1 / 256)
-            yield batch.select(["a", "b"]).filter(pa.array(estimate >= similarity))
+            yield batch.select(["a", "b"]).filter(pa.array((ours == theirs).mean(axis=1) >= agreement(similarity)))
 
     return pairs.select("a", "b", "ours", "theirs").mapInArrow(compare, "a bigint, b bigint")
 
 
+def links_across(members: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between groups that share a bucket, from all pairs of their members there.
+
+    ``members`` has key (the bucket), doc_id, root (its group so far), led (whether that is
+    the group of the bucket's first document) and bytes. Members of a bucket are dealt into
+    blocks and every two blocks meet in a cell of their own, so a large bucket is spread
+    over all tasks. Blocks of the first document's group do not meet each other.
+    """
+    sizes = members.groupBy("key").agg(
+        *[F.ceil(F.count_if(c) / BLOCK).alias(name) for name, c in (("others", ~F.col("led")), ("firsts", F.col("led")))])
+    spot = F.xxhash64("doc_id")
+    block = F.when(F.col("led"), F.col("others") + F.pmod(spot, "firsts")).otherwise(F.pmod(spot, "others"))
+    last = F.col("others") - 1 + F.when(F.col("led"), 0).otherwise(F.col("firsts"))
+    cells = (members.join(sizes.filter("others > 0"), "key").withColumn("block", block)
+             .withColumn("met", F.explode(F.sequence(F.lit(0), last)))
+             .select(F.xxhash64("key", F.least("block", "met"), F.greatest("block", "met")).alias("cell"),
+                     (F.col("block") <= F.col("met")).alias("low"), (F.col("block") >= F.col("met")).alias("high"),
+                     "root", "bytes"))
+
+    def linked(cell: pa.Table) -> Iterator[np.ndarray]:
+        root, low, high = (cell[c].to_numpy() for c in ("root", "low", "high"))
+        marks = np.frombuffer(b"".join(cell["bytes"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
+        others, theirs = root[high], marks[high]
+        for group, ours in zip(root[low], marks[low]):
+            alike = (theirs == ours).sum(axis=1, dtype=np.uint16) >= agreement(similarity) * COORDINATES
+            found = np.unique(others[alike & (others != group)])
+            yield np.stack([np.full(len(found), group), found])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows come cell by cell; the last cell of a batch may go on in the next one.
+        def cells_of() -> Iterator[pa.Table]:
+            rest = None
+            for batch in batches:
+                table = pa.Table.from_batches([batch])
+                table = table if rest is None else pa.concat_tables([rest, table])
+                cell = table["cell"].to_numpy()
+                edges = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1)]
+                yield from (table.slice(a, b - a) for a, b in zip(edges, edges[1:]))
+                rest = table.slice(edges[-1])
+            if rest is not None:
+                yield rest
+
+        for cell in cells_of():
+            a, b = np.unique(np.concatenate([*linked(cell), np.zeros((2, 0), np.int64)], axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a bigint, b bigint")
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """The smallest id that each id of ``links`` (a, b) is connected to: id, root.
 
@@ -175,10 +229,11 @@ def linked_groups(links: DataFrame) -> DataFrame:
 def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The group of each row of ``docs`` (doc_id, text): doc_id and group_id.
 
-    Two documents are linked if their signatures put their similarity at ``similarity`` or
-    more; a group is what links connect, named by its smallest doc_id. Copies are counted
-    as one document until the end. In each band the members are compared to the first one,
-    and within it again for every longer match, so a large group needs few comparisons.
+    Two documents are linked if they share a band and their signatures put their similarity
+    at ``similarity`` or more; a group is what links connect, named by its smallest doc_id.
+    Copies are counted as one document until the end. In each band the members are first
+    compared to the smallest doc_id, which settles buckets of variants of one text. Where
+    several groups are left in a bucket, all pairs of members from different ones follow.
 
     A document without words, or without an id, is a group of its own (null without an
     id). An empty table gives an empty result.
@@ -189,21 +244,23 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
                            .filter("doc_id > first").select("doc_id", "first"), "copies")
     single = inputs.stored(signed.join(copies, "doc_id", "left_anti").select("doc_id", "bands", "bytes"), "single")
 
-    keys = single.select("doc_id", "bands", F.posexplode("bands").alias("band", "key"))
-    for longer in (1, 2):
-        following = F.get("bands", F.pmod(F.col("band") + longer, F.lit(BANDS)))
-        keys = keys.withColumn(f"key_{longer}", F.xxhash64("key" if longer == 1 else "key_1", following))
-    members, pairs = keys.drop("bands", "band"), None
-    for key in ("key", "key_1", "key_2"):
-        leaders = members.groupBy(key).agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
-        members = inputs.stored(members.join(leaders, key), "members")
-        found = members.filter("doc_id > leader").select("doc_id", "leader")
-        pairs = found if pairs is None else pairs.unionByName(found)
-        members = members.filter("n > 2").drop("leader", "n")
+    keys = single.select("doc_id", F.explode("bands").alias("key"))
+    leaders = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).filter("n > 1")
+    members = inputs.stored(keys.join(leaders, "key"), "members")
     ours = single.select(F.col("doc_id").alias("a"), F.col("bytes").alias("ours"))
     theirs = single.select(F.col("doc_id").alias("b"), F.col("bytes").alias("theirs"))
-    links = similar(pairs.distinct().toDF("a", "b").join(ours, "a").join(theirs, "b"), similarity)
-    groups = linked_groups(links.unionByName(copies.toDF("a", "b")))
+    pairs = members.filter("doc_id > leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
+    links = inputs.stored(similar(pairs.join(ours, "a").join(theirs, "b"), similarity), "led")
+
+    roots = linked_groups(links)
+    more = members.filter("n > 2").join(roots.toDF("doc_id", "root"), "doc_id", "left").join(
+        roots.toDF("leader", "leader_root"), "leader", "left").select(
+        "key", "doc_id", F.coalesce("root", "doc_id").alias("root"), F.coalesce("leader_root", "leader").alias("first"))
+    more = inputs.stored(more.withColumn("led", F.col("root") == F.col("first")).drop("first"), "grouped")
+    open_buckets = more.filter("NOT led").select("key").distinct()
+    across = links_across(inputs.stored(more.join(open_buckets, "key", "left_semi").join(
+        single.select("doc_id", "bytes"), "doc_id"), "open"), similarity)
+    groups = linked_groups(links.unionByName(across).unionByName(copies.toDF("a", "b")))
     return docs.select("doc_id").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("root", "doc_id").alias("group_id"))
 

@@ -76,6 +76,22 @@ def test_near_copies_share_a_group(docs, texts, empty):
     assert near_duplicates.duplicate_groups(empty).count() == 0
 
 
+def test_near_copies_meet_in_buckets_led_by_another_text(spark, monkeypatch):
+    # Made-up signatures: all documents share every band; 40 and 41 are alike, and so are 50 and 51.
+    rng = np.random.default_rng(3)
+    marks = {i: rng.integers(0, 256, 256, np.uint8) for i in range(60)}
+    marks[41], marks[51] = marks[40].copy(), marks[50].copy()
+    marks[41][:20] += 1
+    marks[51][:20] += 1
+    rows = [(i, i, list(range(25)), bytearray(m.tobytes())) for i, m in marks.items()]
+    signed = spark.createDataFrame(rows, "doc_id bigint, content bigint, bands array<bigint>, bytes binary")
+    monkeypatch.setattr(near_duplicates, "signatures", lambda docs: signed)
+    for block in (1024, 7):
+        monkeypatch.setattr(near_duplicates, "BLOCK", block)
+        group = {r["doc_id"]: r["group_id"] for r in near_duplicates.duplicate_groups(signed).collect()}
+        assert group == {i: {41: 40, 51: 50}.get(i, i) for i in range(60)}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(0)
     elements, weights = rng.integers(1, 2**62, 900, np.uint64), rng.uniform(0.2, 3, 900)

@@ -16,8 +16,8 @@ from ratecraft.operators.joins import join_dimension
 from ratecraft.session import Workspace
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Lines with fewer distinct words say too little to be called repeats.
-MIN_WORDS = 5
+#: Lines with fewer distinct words match only lines of the very same words.
+VARIANT_WORDS = 4
 #: Similarity in percent, so that limits are whole numbers.
 PERCENT = 80
 #: Word counts are kept per hash bucket, a power of two.
@@ -26,15 +26,18 @@ LEADER_WORDS = 3
 
 
 def line_words(docs: DataFrame) -> DataFrame:
-    """Every line of every text: at (doc_id, line from 0), its distinct words as hashes, and how many.
+    """Every line with words: at (doc_id, line from 0), its distinct words as hashes, how many, and content.
 
-    A hash has 32 bits, which keeps this table about as large as the compressed texts. In a
-    pair of 100-word lines, two different words look equal once in 400,000 times.
+    ``content`` is a 64-bit hash of the set of words. A word has 32 bits, which keeps this
+    table about as large as the compressed texts. In a pair of 100-word lines, two different
+    words look equal once in 400,000 times.
     """
     words = F.array_distinct(F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)),
-                                         lambda w: F.hash(w)))
+                                         lambda w: F.xxhash64(w)))
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-            .select(F.struct("doc_id", "line").alias("at"), words.alias("words")).withColumn("n", F.size("words")))
+            .select(F.struct("doc_id", "line").alias("at"), words.alias("words")).filter(F.size("words") > 0)
+            .select("at", F.transform("words", lambda w: F.shiftright(w, 32).cast("int")).alias("words"),
+                    F.size("words").alias("n"), F.xxhash64(F.sort_array("words")).alias("content")))
 
 
 def bucket_ranks(lines: DataFrame) -> Column:
@@ -100,15 +103,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     line with the same rare word; that leaves few matches even where thousands of lines are
     variants of one, and the full join finds those.
 
-    Null texts, null ids and lines with fewer than five distinct words take no part. An
-    empty table gives an empty result.
+    Null texts, null ids and lines without words take no part. An empty table gives an
+    empty result.
     """
-    sets = inputs.stored(line_words(docs.filter("doc_id IS NOT NULL")), "sets").filter(F.col("n") >= MIN_WORDS)
+    sets = inputs.stored(line_words(docs.filter("doc_id IS NOT NULL")), "sets")
     # Only the comparisons read all words; what comes before reads these short columns.
-    ordered = sets.select("at", "n", F.expr("aggregate(words, 0L, (a, w) -> a ^ shiftleft(1L, w))").alias("parity"),
+    ordered = sets.select("at", "n", "content", F.expr("aggregate(words, 0L, (a, w) -> a ^ shiftleft(1L, w))").alias("parity"),
                           rarest_first(F.col("words"), bucket_ranks(sets)).alias("words"))
     scratch = Workspace(docs.sparkSession)
-    short = scratch.write(ordered.select("at", "n", "parity", F.xxhash64("words").alias("content"), F.slice(
+    short = scratch.write(ordered.select("at", "n", "parity", "content", F.slice(
         "words", F.lit(1), prefix_length(F.col("n"))).alias("rare")), "short")
 
     firsts = short.groupBy("content").agg(F.min("at").alias("earlier"))
@@ -117,7 +120,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         "marked")
     scratch.release()
     copies = marked.filter("n IS NULL").select("at", "earlier")
-    single = marked.filter("n IS NOT NULL").drop("earlier")
+    single = marked.filter(F.col("n") >= VARIANT_WORDS).drop("earlier")
 
     rare = single.select("at", "n", "parity", F.explode(F.slice("rare", 1, LEADER_WORDS)).alias("word"))
     leaders = rare.groupBy("word").agg(F.min(F.struct("at", "n", "parity")).alias("lead"), F.count("*").alias("lines"))

@@ -105,7 +105,7 @@ def test_lines_that_repeat_earlier_ones_go(docs, texts, empty):
     lines = {}
     for i, text in enumerate(texts):
         for n, line in enumerate((text or "").split("\n")):
-            if len(words := frozenset(re.findall(WORD, line.lower()))) >= 5:
+            if words := frozenset(re.findall(WORD, line.lower())):
                 lines[i, n] = words
     for place, words in lines.items():
         match = [p for p, w in lines.items() if p < place and 5 * len(w & words) >= 4 * len(w | words)]
@@ -117,6 +117,13 @@ def test_lines_that_repeat_earlier_ones_go(docs, texts, empty):
     assert line_duplicates.repeated_lines(empty).count() == 0
 
 
+def test_short_lines_repeat_too(spark):
+    texts = ["read more\none two three four", "Read  more\n\n日本語の行\nread less", "日本語の行\none two three four five"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    left = {r["doc_id"]: r["text"] for r in line_duplicates.without_repeated_lines(table).collect()}
+    assert left == {0: texts[0], 1: "\n日本語の行\nread less", 2: ""}
+
+
 def test_text_measures(docs, texts, empty):
     rows = {r["doc_id"]: r for r in line_quality.judge_documents(docs).collect()}
     for i, text in enumerate(texts):

@@ -3,7 +3,8 @@
 Two lines match if the sets of their words have a Jaccard similarity of 0.8 or more. The
 words of a line are put in order of rarity. Matching lines must share one of their rarest
 words, so only lines that do are compared, and most of those are ruled out by how long the
-lines are and how many words follow the shared one.
+lines are and how many words follow the shared one. Lines of the same words are compared
+as one, and a line is removed if it matches any earlier line, be that removed or not.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.llm import inputs
+from ratecraft.llm.near_duplicates import linked_groups
 from ratecraft.operators.joins import join_dimension
 from ratecraft.session import Workspace
 
@@ -22,7 +24,6 @@ VARIANT_WORDS = 4
 PERCENT = 80
 #: Word counts are kept per hash bucket, a power of two.
 BUCKETS = 1 << 16
-LEADER_WORDS = 3
 
 
 def line_words(docs: DataFrame) -> DataFrame:
@@ -72,15 +73,15 @@ def may_match(n: Column, parity: Column, m: Column, other: Column) -> Column:
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each line of ``pairs`` (at, earlier) with a match, by the full sets of words: the first match."""
+    """Those of ``pairs`` (a, b: content) that match by their full sets of words."""
     pairs = inputs.stored(pairs.distinct(), "pairs")
-    named = pairs.select("at").union(pairs.select("earlier")).distinct()
-    words = inputs.stored(join_dimension(sets.select("at", "words"), named, "at", "left_semi"), "words")
-    ours = words.select("at", F.col("words").alias("ours"))
-    theirs = words.select(F.col("at").alias("earlier"), F.col("words").alias("theirs"))
+    named = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
+    words = inputs.stored(join_dimension(sets.select("content", "words"), named, "content", "left_semi"), "words")
+    ours = words.select(F.col("content").alias("a"), F.col("words").alias("ours"))
+    theirs = words.select(F.col("content").alias("b"), F.col("words").alias("theirs"))
     shared = F.size(F.array_intersect("ours", "theirs"))
-    return pairs.join(ours, "at").join(theirs, "earlier").filter(
-        shared >= least_common(F.size("ours"), F.size("theirs"))).groupBy("at").agg(F.min("earlier").alias("earlier"))
+    return pairs.join(ours, "a").join(theirs, "b").filter(
+        shared >= least_common(F.size("ours"), F.size("theirs"))).select("a", "b")
 
 
 def prefix_length(n: Column) -> Column:
@@ -95,50 +96,66 @@ def possible(n: str, place: str, m: str, other: str) -> Column:
             & (rest >= least_common(F.col(n), F.col(m))))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Lines of ``docs`` (doc_id, text) to remove: doc_id, line, and the earlier line's place.
+def matching_sets(sets: DataFrame) -> DataFrame:
+    """All pairs of different ``sets`` (content, n, words) that match: a and b, each pair once."""
+    sets = sets.filter(F.col("n") >= VARIANT_WORDS)
+    # Only the comparison reads all words; the join before it reads these short columns.
+    rare = inputs.stored(sets.select(
+        "content", "n", F.expr("aggregate(words, 0L, (a, w) -> a ^ shiftleft(1L, w))").alias("parity"),
+        F.slice(rarest_first(F.col("words"), bucket_ranks(sets)), F.lit(1), prefix_length(F.col("n"))).alias("rare")),
+        "rare").select("content", "n", "parity", F.posexplode("rare").alias("place", "word"))
+    # Both sides are the same rows, so Spark shuffles them once.
+    met = rare.alias("a").join(rare.alias("b"), F.col("a.word") == F.col("b.word")).filter(
+        (F.col("a.content") < F.col("b.content")) & possible("a.n", "a.place", "b.n", "b.place")
+        & may_match(F.col("a.n"), F.col("a.parity"), F.col("b.n"), F.col("b.parity")))
+    return compared(met.select(F.col("a.content").alias("a"), F.col("b.content").alias("b")), sets)
+
+
+def line_matches(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Which lines of ``docs`` (doc_id, text) match: lines and pairs.
 
-    Order is by doc_id, then line. Afterwards no two lines that are left match, and every
-    removed line matches an earlier one. Copies go first, then lines that match the first
-    line with the same rare word; that leaves few matches even where thousands of lines are
-    variants of one, and the full join finds those.
+    ``lines`` has every line that matches another one: at (doc_id, line), earlier (the first
+    line in order of doc_id and line that it matches, or itself), first (the first line of
+    the same words) and n_links (how many lines it matches). ``pairs`` has the first lines a
+    and b of every two different sets of words that match. Together they hold all matches,
+    and a line with many copies takes one row for each.
 
-    Null texts, null ids and lines without words take no part. An empty table gives an
-    empty result.
+    Null texts, null ids and lines without words take no part.
     """
-    sets = inputs.stored(line_words(docs.filter("doc_id IS NOT NULL")), "sets")
-    # Only the comparisons read all words; what comes before reads these short columns.
-    ordered = sets.select("at", "n", "content", F.expr("aggregate(words, 0L, (a, w) -> a ^ shiftleft(1L, w))").alias("parity"),
-                          rarest_first(F.col("words"), bucket_ranks(sets)).alias("words"))
     scratch = Workspace(docs.sparkSession)
-    short = scratch.write(ordered.select("at", "n", "parity", "content", F.slice(
-        "words", F.lit(1), prefix_length(F.col("n"))).alias("rare")), "short")
-
-    firsts = short.groupBy("content").agg(F.min("at").alias("earlier"))
-    marked = inputs.stored(short.join(firsts, "content").select(
-        "at", "earlier", *[F.when(F.col("at") == F.col("earlier"), F.col(c)).alias(c) for c in ("n", "parity", "rare")]),
-        "marked")
+    lines = scratch.write(line_words(docs.filter("doc_id IS NOT NULL")), "lines")
+    sets = inputs.stored(lines.groupBy("content").agg(
+        F.min("at").alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"),
+        F.first("words").alias("words")), "sets")
+    places = inputs.stored(lines.select("at", "content"), "places")
     scratch.release()
-    copies = marked.filter("n IS NULL").select("at", "earlier")
-    single = marked.filter(F.col("n") >= VARIANT_WORDS).drop("earlier")
-
-    rare = single.select("at", "n", "parity", F.explode(F.slice("rare", 1, LEADER_WORDS)).alias("word"))
-    leaders = rare.groupBy("word").agg(F.min(F.struct("at", "n", "parity")).alias("lead"), F.count("*").alias("lines"))
-    led = (rare.join(leaders.filter("lines > 1"), "word")
-           .filter((F.col("at") > F.col("lead.at")) & (PERCENT * F.col("n") <= 100 * F.col("lead.n"))
-                   & (PERCENT * F.col("lead.n") <= 100 * F.col("n"))
-                   & may_match(F.col("n"), F.col("parity"), F.col("lead.n"), F.col("lead.parity"))))
-    variants = inputs.stored(compared(led.select("at", F.col("lead.at").alias("earlier")), sets), "variants")
-
-    left = single.join(variants, "at", "left_anti").select("at", "n", "parity", F.posexplode("rare").alias("place", "word"))
-    # Both sides are the same rows, so Spark shuffles them once.
-    met = left.alias("a").join(left.alias("b"), F.col("a.word") == F.col("b.word")).filter(
-        (F.col("a.at") > F.col("b.at")) & possible("a.n", "a.place", "b.n", "b.place")
-        & may_match(F.col("a.n"), F.col("a.parity"), F.col("b.n"), F.col("b.parity")))
-    rest = compared(met.select(F.col("a.at").alias("at"), F.col("b.at").alias("earlier")), sets)
-    return inputs.stored(copies.unionByName(variants).unionByName(rest).select(
-        "at.doc_id", "at.line", F.col("earlier.doc_id").alias("earlier_doc_id"),
-        F.col("earlier.line").alias("earlier_line")), "repeated")
+
+    matches = matching_sets(sets)
+    known = sets.select("content", "first", "copies")
+    pairs = inputs.stored(
+        matches.join(known.toDF("a", "first_a", "copies_a"), "a").join(known.toDF("b", "first_b", "copies_b"), "b"), "matches")
+    others = pairs.select(F.col("a").alias("content"), F.col("first_b").alias("other"), F.col("copies_b").alias("n")).union(
+        pairs.select("b", "first_a", "copies_a")).groupBy("content").agg(F.min("other").alias("other"), F.sum("n").alias("n"))
+    linked = known.join(others, "content", "left").select(
+        "content", "first", F.least("first", "other").alias("earlier"),
+        (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links")).filter("n_links > 0")
+    return (inputs.stored(places.join(linked, "content").drop("content"), "linked"),
+            pairs.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
+
+
+def earlier_matches(lines: DataFrame) -> DataFrame:
+    """Those of the ``lines`` of :func:`line_matches` to remove: doc_id, line, and the earlier line's place."""
+    return lines.filter("at > earlier").select("at.doc_id", "at.line", F.col("earlier.doc_id").alias("earlier_doc_id"),
+                                               F.col("earlier.line").alias("earlier_line"))
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """Lines of ``docs`` (doc_id, text) to remove: doc_id, line, and the first line that each matches.
+
+    Order is by doc_id, then line. A line is removed if it matches any earlier line, so no
+    two lines that are left match. An empty table gives an empty result.
+    """
+    return earlier_matches(line_matches(docs)[0])
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -153,16 +170,27 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     return docs.join(removed, "doc_id", "left").withColumn("text", text).select(*docs.columns)
 
 
-def document_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which lines of each document repeat earlier lines, and in which documents are those?
+def line_classes(docs: DataFrame) -> DataFrame:
+    """How the documents of ``docs`` (doc_id, text) are linked by matching lines.
 
-    One row per document: doc_id, n_lines, n_removed, removed (line numbers) and
-    repeats_of (documents with the earlier lines).
+    One row per document: doc_id, class_id (the smallest doc_id that matching lines lead to,
+    from document to document), n_links (matches of its lines with any others), n_lines,
+    n_removed, removed (line numbers) and repeats_of (documents with the earlier lines).
     """
-    docs = inputs.read(spark, data_dir, "documents")
-    removed = repeated_lines(docs).groupBy("doc_id").agg(
+    matched, pairs = line_matches(docs)
+    edges = matched.select(F.col("at.doc_id").alias("a"), F.col("first.doc_id").alias("b")).union(
+        pairs.select("a.doc_id", "b.doc_id"))
+    classes = linked_groups(edges).toDF("doc_id", "class_id")
+    links = matched.groupBy("at.doc_id").agg(F.sum("n_links").alias("n_links"))
+    removed = earlier_matches(matched).groupBy("doc_id").agg(
         F.array_sort(F.collect_set("line")).alias("removed"),
         F.array_sort(F.collect_set("earlier_doc_id")).alias("repeats_of"))
     lines = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
-    return lines.join(removed, "doc_id", "left").select(
-        "doc_id", "n_lines", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), "removed", "repeats_of")
+    return lines.join(classes, "doc_id", "left").join(links, "doc_id", "left").join(removed, "doc_id", "left").select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        "n_lines", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"), "removed", "repeats_of")
+
+
+def document_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which lines of each document repeat earlier lines, and which documents do they link?"""
+    return line_classes(inputs.read(spark, data_dir, "documents"))

@@ -109,7 +109,7 @@ def test_lines_that_repeat_earlier_ones_go(docs, texts, empty):
                 lines[i, n] = words
     for place, words in lines.items():
         match = [p for p, w in lines.items() if p < place and 5 * len(w & words) >= 4 * len(w | words)]
-        assert bool(match) if place in removed else not set(match) - removed
+        assert bool(match) == (place in removed)
     left = {r["doc_id"]: r["text"] for r in line_duplicates.without_repeated_lines(docs).collect()}
     for i, text in enumerate(texts):
         kept = None if text is None else "\n".join(x for n, x in enumerate(text.split("\n")) if (i, n) not in removed)
@@ -124,6 +124,18 @@ def test_short_lines_repeat_too(spark):
     assert left == {0: texts[0], 1: "\n日本語の行\nread less", 2: ""}
 
 
+def test_line_matches_link_documents(spark):
+    # Each line swaps one word of the line before, so only neighbours match.
+    words = [f"w{i}" for i in range(14)]
+    texts = [" ".join(words[i:i + 10]) for i in range(4)]
+    texts = [*texts, texts[3], "nothing in common", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: (r["class_id"], r["n_links"], r["removed"], r["repeats_of"])
+           for r in line_duplicates.line_classes(table).collect()}
+    assert got == {0: (0, 1, None, None), 1: (0, 2, [0], [0]), 2: (0, 3, [0], [1]), 3: (0, 2, [0], [2]),
+                   4: (0, 2, [0], [2]), 5: (5, 0, None, None), 6: (6, 0, None, None)}
+
+
 def test_text_measures(docs, texts, empty):
     rows = {r["doc_id"]: r for r in line_quality.judge_documents(docs).collect()}
     for i, text in enumerate(texts):

@@ -1,6 +1,6 @@
 """Reject documents that are too short, repeat themselves, or consist of boilerplate.
 
-Boilerplate shows across documents: a line that many different texts of one host share.
+Boilerplate shows across documents: a line that several documents of one host share.
 Such lines do not count as content, and a document that they deplete is rejected.
 """
 
@@ -19,10 +19,9 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
-#: A line is boilerplate if more than this many texts of its host, and more than this share
-#: of them, hold it.
-LINE_TEXTS = 20
-LINE_SHARE = 0.05
+#: A line is boilerplate if more than this many documents of its host hold it, however many
+#: the host has.
+LINE_DOCUMENTS = 5
 #: A document is depleted if less than this share of its words is left.
 CONTENT_SHARE = 0.5
 
@@ -69,24 +68,20 @@ def text_measures(text: Column) -> Column:
     return let(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), measures)
 
 
-def boilerplate_words(docs: DataFrame, line_texts: int = LINE_TEXTS, line_share: float = LINE_SHARE) -> DataFrame:
+def boilerplate_words(docs: DataFrame, line_documents: int = LINE_DOCUMENTS) -> DataFrame:
     """How many words of each document are in lines that its host (``source``) overuses.
 
-    Lines are compared in lower case with single spaces. A text counts once, however many
-    copies the host has. Only hashes and counts of lines are shuffled, and counts are
-    added up before they are.
+    Lines are compared in lower case with single spaces. Only hashes and counts of lines are
+    shuffled, and a line counts once per document.
     """
     line = F.trim(F.regexp_replace(F.lower(F.col("line")), r"[\x20\x09-\x0D]+", " "))
     lines = inputs.stored(
-        docs.select("doc_id", F.xxhash64("source").alias("host"), F.xxhash64("text").alias("content"),
-                    F.explode(F.split("text", "\n")).alias("line"))
-        .select("doc_id", "host", "content", line.alias("line")).filter("line <> ''")
-        .select("doc_id", "host", "content", F.xxhash64("line").alias("line"),
+        docs.select("doc_id", F.xxhash64("source").alias("host"), F.explode(F.split("text", "\n")).alias("line"))
+        .select("doc_id", "host", line.alias("line")).filter("line <> ''")
+        .select("doc_id", "host", F.xxhash64("line").alias("line"),
                 (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("words")), "lines")
-    texts = lines.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("host_texts"))
-    overused = (lines.select("host", "line", "content").distinct()
-                .groupBy("host", "line").agg(F.count("*").alias("texts")).filter(F.col("texts") > line_texts)
-                .join(texts, "host").filter(F.col("texts") > line_share * F.col("host_texts")).select("host", "line"))
+    overused = (lines.select("host", "line", "doc_id").distinct().groupBy("host", "line")
+                .agg(F.count("*").alias("documents")).filter(F.col("documents") > line_documents).select("host", "line"))
     return (lines.join(inputs.stored(overused, "overused"), ["host", "line"])
             .groupBy("doc_id").agg(F.sum("words").alias("boilerplate_words")))
 

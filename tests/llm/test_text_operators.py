@@ -156,6 +156,16 @@ def test_boilerplate_depletes_a_document(spark):
     assert not kept[0] and all(kept[i] for i in range(1, 30))
 
 
+@pytest.mark.parametrize("size", [8, 400])
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark, size):
+    shared = " ".join(f"menu{j}" for j in range(25))
+    rows = [(i, (shared if i < 7 else f"own{i}") + "\n" + " ".join(f"w{i}x{j}" for j in range(20)), "host")
+            for i in range(size)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    kept = {r["doc_id"]: r["kept"] for r in line_quality.judge_documents(table).collect()}
+    assert kept == {i: i >= 7 for i in range(size)}
+
+
 def test_repeated_passages(docs, texts, empty):
     raw = [(t or "").encode() for t in texts]
     seen = Counter(b[i:i + 200] for b in raw for i in range(len(b) - 199))

@@ -242,3 +242,18 @@ def test_reply_threads(spark):
                    (1, 2): (2, 0, None, "Something else."), (1, 3): (0, 2, 1, "Glad to hear."),
                    (1, 4): (2, 1, 2, "What?"), (None, 0): (0, 0, None, ""), (None, 1): (1, 0, None, "")}
     assert quotations.reply_threads(table.filter("false")).count() == 0
+
+
+def test_every_message_is_in_a_thread(spark):
+    # Made-up messages: shared turns, exact repeats, no turn, no conversation.
+    rows = [(1, 0, "a", "First question"), (1, 0, "b", "Second question"), (1, 1, "c", "> Second question\nYes."),
+            (1, 1, "c", "> Second question\nYes."), (1, 1, "d", "> First question\nNo."), (1, None, "a", "> Yes.\nLost"),
+            (1, None, "a", "Yes."), (None, 0, "a", "x"), (None, 0, "b", "x"), (None, 0, None, "a"), (None, 0, "a", None)]
+    table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    got = quotations.reply_threads(table).collect()
+    assert Counter((r["conv_id"], r["turn"], r["role"]) for r in got) == Counter(r[:3] for r in rows)
+    by_message = {(r["conv_id"], r["turn"], r["message"]): r for r in got}
+    answers = {r["role"]: by_message[1, r["reply_to"], r["reply_to_message"]]["role"] for r in got if r["depth"]}
+    assert answers == {"c": "b", "d": "a"}
+    assert sorted(r["copy"] for r in got if r["role"] == "c") == [1, 2]
+    assert all((r["thread"], r["thread_message"]) == (r["turn"], r["message"]) for r in got if not r["depth"])

@@ -68,22 +68,26 @@ def text_measures(text: Column) -> Column:
     return let(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), measures)
 
 
+def plain(line: Column) -> Column:
+    """``line`` in lower case with single spaces, as lines are compared."""
+    return F.trim(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D]+", " "))
+
+
 def boilerplate_words(docs: DataFrame, line_documents: int = LINE_DOCUMENTS) -> DataFrame:
-    """How many words of each document are in lines that its host (``source``) overuses.
+    """Which lines of each document its host (``source``) overuses, as hashes, and how many words they have.
 
-    Lines are compared in lower case with single spaces. Only hashes and counts of lines are
+    Only hashes and counts of lines are
     shuffled, and a line counts once per document.
     """
-    line = F.trim(F.regexp_replace(F.lower(F.col("line")), r"[\x20\x09-\x0D]+", " "))
     lines = inputs.stored(
         docs.select("doc_id", F.xxhash64("source").alias("host"), F.explode(F.split("text", "\n")).alias("line"))
-        .select("doc_id", "host", line.alias("line")).filter("line <> ''")
+        .select("doc_id", "host", plain(F.col("line")).alias("line")).filter("line <> ''")
         .select("doc_id", "host", F.xxhash64("line").alias("line"),
                 (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("words")), "lines")
     overused = (lines.select("host", "line", "doc_id").distinct().groupBy("host", "line")
                 .agg(F.count("*").alias("documents")).filter(F.col("documents") > line_documents).select("host", "line"))
     return (lines.join(inputs.stored(overused, "overused"), ["host", "line"])
-            .groupBy("doc_id").agg(F.sum("words").alias("boilerplate_words")))
+            .groupBy("doc_id").agg(F.sum("words").alias("boilerplate_words"), F.collect_set("line").alias("boilerplate")))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -91,15 +95,19 @@ def judge_documents(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts with fewer than 20 words or with over 30% of their words in
     repeated runs. Of the others, ``kept`` is false if boilerplate leaves less than half of
-    the words. Null and empty texts fail; a null source is a host of its own. Rows that
+    the words. ``content`` is the text without its boilerplate lines. Null and empty texts fail; a null source is a host of its own. Rows that
     share a doc_id share their boilerplate. An empty table gives an empty result.
     """
-    measured = docs.select("doc_id", F.explode(F.array(text_measures(F.col("text")))).alias("m")).select("doc_id", "m.*")
+    measured = docs.select("doc_id", "text", F.explode(F.array(text_measures(F.col("text")))).alias("m")).select(
+        "doc_id", "text", "m.*")
+    left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("boilerplate", F.xxhash64(plain(line))))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     content = F.col("n_words") - F.coalesce("boilerplate_words", F.lit(0))
     return (measured.join(boilerplate_words(docs), "doc_id", "left")
             .withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (content >= CONTENT_SHARE * F.col("n_words"))))
+            .withColumn("kept", ~failed & (content >= CONTENT_SHARE * F.col("n_words")))
+            .withColumn("content", F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+            .drop("text", "boilerplate"))
 
 
 def kept_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,8 +162,9 @@ def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark, size):
     rows = [(i, (shared if i < 7 else f"own{i}") + "\n" + " ".join(f"w{i}x{j}" for j in range(20)), "host")
             for i in range(size)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
-    kept = {r["doc_id"]: r["kept"] for r in line_quality.judge_documents(table).collect()}
-    assert kept == {i: i >= 7 for i in range(size)}
+    judged = line_quality.judge_documents(table).collect()
+    assert {r["doc_id"]: r["kept"] for r in judged} == {i: i >= 7 for i in range(size)}
+    assert {r["doc_id"]: r["content"] for r in judged} == {i: t.split("\n")[1] if i < 7 else t for i, t, _ in rows}
 
 
 def test_repeated_passages(docs, texts, empty):

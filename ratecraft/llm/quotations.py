@@ -89,17 +89,20 @@ def reply_threads(messages: DataFrame) -> DataFrame:
                 (F.size(lines) - F.size(own)).alias("n_quoted"), "copies"), "placed")
 
     # Every message looks up where its current top answers to; the distance doubles each time.
-    tops = placed.select("conv_id", "at", F.coalesce("reply_to", "at").alias("top"),
-                         F.col("reply_to").isNotNull().cast("int").alias("depth"))
-    while True:
-        tops = inputs.stored(tops, "tops")
-        above = tops.select(F.col("conv_id").alias("of"), F.col("at").alias("there"), F.col("top").alias("next"),
-                            F.col("depth").alias("more")).filter("more > 0")
-        moved = tops.join(above, same([F.col("conv_id"), F.col("top")], [F.col("of"), F.col("there")]), "left")
-        if moved.filter("next IS NOT NULL").isEmpty():
-            break
-        tops = moved.select("conv_id", "at", F.coalesce("next", "top").alias("top"),
-                            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+    # Messages whose top answers nothing are settled, and only looked up from then on.
+    moving = placed.select("conv_id", "at", F.coalesce("reply_to", "at").alias("top"),
+                           F.col("reply_to").isNotNull().cast("int").alias("depth"))
+    tops = moving.filter("depth = 0")
+    moving = moving.filter("depth > 0")
+    while not moving.isEmpty():
+        above = tops.unionByName(moving).filter("depth > 0").select(
+            F.col("conv_id").alias("of"), F.col("at").alias("there"), F.col("top").alias("next"), F.col("depth").alias("more"))
+        moved = inputs.stored(
+            moving.join(above, same([F.col("conv_id"), F.col("top")], [F.col("of"), F.col("there")]), "left")
+            .select("conv_id", "at", F.coalesce("next", "top").alias("top"),
+                    (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNull().alias("settled")), "tops")
+        tops = tops.unionByName(moved.filter("settled").drop("settled"))
+        moving = moved.filter("NOT settled").drop("settled")
     tops = tops.select(F.col("conv_id").alias("of"), F.col("at").alias("there"), "top", "depth")
     return (placed.join(tops, same([F.col("conv_id"), F.col("at")], [F.col("of"), F.col("there")]))
             .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies"))))

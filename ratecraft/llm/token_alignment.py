@@ -27,11 +27,11 @@ from ratecraft.session import Workspace
 #: Neither tokenizer joins what a single space divides, so words are encoded once and remembered.
 SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: About so many bytes of text are aligned at a time, and so many words remembered.
-SLICE = 1 << 22
+SLICE = 1 << 20
 WORDS = 1 << 19
 
 ALIGNED = ("slice bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
-           "links array<int>, pairs array<struct<a: int, b: int, n: bigint>>")
+           "links binary, pairs array<struct<a: int, b: int, n: bigint>>")
 
 
 def byte_values() -> dict[str, int]:
@@ -60,7 +60,8 @@ class WordTokens:
         names = [self.pieces.id_to_piece(i) for i in range(size)]
         self.spelt = (
             [bytes(letters.get(c, 63) for c in self.bytes.id_to_token(i) or "") for i in range(self.bytes.get_vocab_size())],
-            [bytes([int(n[3:5], 16)]) if self.pieces.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)])
+            [bytes([int(n[3:5], 16)]) if self.pieces.is_byte(i) else n.replace("▁", " ").encode()
+             for i, n in enumerate(names)])
         self.lengths = [np.array([len(t) for t in side]) for side in self.spelt]
         self.forget()
 
@@ -163,13 +164,17 @@ def align(words: WordTokens, doc_ids: list[int | None], texts: list[str | None],
 
     link, pairs = pd.factorize(ids[0][a] * len(words.spelt[1]) + ids[1][b])
     counts = np.bincount(link, minlength=len(pairs))
-    rows = pa.StructArray.from_arrays([pa.array(pairs // len(words.spelt[1]), pa.int32()), pa.array(pairs % len(words.spelt[1]), pa.int32()),
-                                       pa.array(counts, pa.int64())], ["a", "b", "n"])
+    rows = pa.StructArray.from_arrays(
+        [pa.array(c, t) for c, t in zip((*np.divmod(pairs, len(words.spelt[1])), counts), (pa.int32(), pa.int32(), pa.int64()))],
+        ["a", "b", "n"])
     starts = np.searchsorted(docs[0][a], np.arange(n_docs + 1))
+    width = 2 if len(pairs) <= 1 << 16 else 4
     per_doc = [np.bincount(x, minlength=n_docs) for x in (*docs, docs[0][last[0]])]
     return pa.RecordBatch.from_arrays(
         [pa.array(np.full(n_docs, number)), pa.array(doc_ids, pa.int64()), *map(pa.array, per_doc), pa.array(np.diff(starts)),
-         group_texts(ids, last, docs, n_docs), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(link, pa.int32())),
+         group_texts(ids, last, docs, n_docs),
+         pa.BinaryArray.from_buffers(pa.binary(), n_docs, [None, pa.py_buffer((starts * width).astype(np.int32)),
+                                                           pa.py_buffer(link.astype(f"<u{width}"))]),
          pa.ListArray.from_arrays(pa.array([0, *[len(pairs)] * n_docs], pa.int32()), rows)],
         ["slice", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links", "pairs"])
 
@@ -182,7 +187,8 @@ def aligned_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFram
     n_b count tokens, n_groups the groups between common ends, and n_links the overlapping
     pairs. ``groups`` has all ids, as ``a1,a2|b1;a3|b2,b3``. ``links`` names the pair of ids
     of each link by its place in ``pairs``, which the first row of each ``slice`` holds for
-    all, with the number of links there.
+    all, with the number of links there; places are little-endian numbers of 2 bytes, or 4
+    in a slice with too many pairs for that.
 
     Each row gives one row. A null or empty text has no tokens, nor has one that a tokenizer
     cannot give back byte by byte. Strings of special tokens are plain text. A text is never
@@ -227,10 +233,11 @@ def link_strengths(aligned: DataFrame, counts: DataFrame) -> DataFrame:
         place = pairs["place"].to_numpy()
         values = np.zeros((2, len(place)), np.int64)
         values[:, place] = pairs["best"].to_numpy(), pairs["count"].to_numpy()
-        links = rows["links"].combine_chunks()
-        offsets = links.offsets.to_numpy()
-        sums = np.zeros((2, len(links.values) + 1), np.int64)
-        np.cumsum(values[:, links.values.to_numpy()], axis=1, out=sums[:, 1:])
+        offsets = np.concatenate([[0], np.cumsum(rows["n_links"].to_numpy())])
+        links = b"".join(rows["links"].to_pylist())
+        links = np.frombuffer(links, f"<u{len(links) // max(1, offsets[-1]) or 2}")
+        sums = np.zeros((2, len(links) + 1), np.int64)
+        np.cumsum(values[:, links], axis=1, out=sums[:, 1:])
         best, count = sums[:, offsets[1:]] - sums[:, offsets[:-1]]
         return rows.select(kept).append_column("n_best", pa.array(best)).append_column("count_sum", pa.array(count))
 

@@ -53,6 +53,7 @@ class WordTokens:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.bytes = Tokenizer.from_str(byte_model)
         self.bytes.encode_special_tokens = True
         self.pieces = SentencePieceProcessor(model_proto=piece_model)
@@ -79,7 +80,7 @@ class WordTokens:
         codes = np.array([known.setdefault(w, len(known)) for words in texts for w in words], np.int64)
         new = list(known)[before:]
         if new:
-            sides = ([e.ids for e in self.bytes.encode_batch([" " + w for w in new], add_special_tokens=False)],
+            sides = ([e.ids for e in self.bytes.encode_batch_fast([" " + w for w in new], add_special_tokens=False)],
                      self.pieces.encode(new, num_threads=1))
             same = np.ones(len(new), bool)
             for k, (side, spelt) in enumerate(zip(sides, self.spelt)):

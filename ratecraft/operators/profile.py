@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratecraft.functions.time import timestamp_to_epoch
 from ratecraft.functions.titles import genre_tokens
+from ratecraft.operators.running import exact_quantiles
+
+QUARTILES = [0.25, 0.5, 0.75]
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
@@ -126,39 +129,37 @@ def _numeric(df: DataFrame, name: str):
 
 
 def summarize_columns(df: DataFrame, numeric: Sequence[str], text: Sequence[str] = (),
-                      exact: bool = True, accuracy: int = 10000) -> DataFrame:
-    """Missing count and six-number summary per column in one aggregate pass.
+                      accuracy: int = 10000, materialize: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
+    """Missing count and six-number summary per column.
 
-    Numbers and times (as epoch seconds) get min, quartiles, mean and max; text
-    columns get only n and n_null. ``exact`` uses interpolated exact percentiles;
-    otherwise ``percentile_approx`` with the given accuracy keeps memory bounded.
+    Numbers and times (as epoch seconds) get min, quartiles, mean and max; text columns get
+    only n and n_null. With ``materialize``, which writes a table and reads it back, the
+    quartiles are exact: they come from running counts over ranges of values. Otherwise
+    they are approximate, from mergeable summaries with a rank error of n / ``accuracy``.
     """
     aggs = [F.count(F.lit(1)).alias("__n")]
-    for c in list(numeric) + list(text):
+    for c in [*numeric, *text]:
         aggs.append(F.count(F.col(c)).alias(f"{c}__nn"))
     for c in numeric:
         x = _numeric(df, c)
-        q = (F.percentile(x, F.array(*[F.lit(v) for v in (0.25, 0.5, 0.75)])) if exact
-             else F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy))
-        aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"),
-                 F.avg(x).alias(f"{c}__mean"), q.alias(f"{c}__q")]
-    wide = df.agg(*aggs)
-    entries = []
-    for c in numeric:
-        entries.append(F.struct(
-            F.lit(c).alias("column_name"), F.col("__n").alias("n"),
-            (F.col("__n") - F.col(f"{c}__nn")).alias("n_null"),
-            F.col(f"{c}__min").alias("min"), F.col(f"{c}__q")[0].cast("double").alias("q1"),
-            F.col(f"{c}__q")[1].cast("double").alias("median"), F.col(f"{c}__mean").alias("mean"),
-            F.col(f"{c}__q")[2].cast("double").alias("q3"), F.col(f"{c}__max").alias("max")))
+        aggs += [F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max"), F.avg(x).alias(f"{c}__mean")]
+        if not materialize:
+            aggs.append(F.percentile_approx(x, QUARTILES, accuracy).alias(f"{c}__q"))
     nothing = F.lit(None).cast("double")
-    for c in text:
-        entries.append(F.struct(
-            F.lit(c).alias("column_name"), F.col("__n").alias("n"),
-            (F.col("__n") - F.col(f"{c}__nn")).alias("n_null"),
-            nothing.alias("min"), nothing.alias("q1"), nothing.alias("median"),
-            nothing.alias("mean"), nothing.alias("q3"), nothing.alias("max")))
-    return wide.select(F.explode(F.array(*entries)).alias("x")).select("x.*")
+
+    def entry(c: str) -> Column:
+        known = {k: F.col(f"{c}__{k}") if c in numeric else nothing for k in ("min", "mean", "max")}
+        quartiles = F.col(f"{c}__q") if c in numeric and not materialize else F.lit(None).cast("array<double>")
+        return F.struct(F.lit(c).alias("column_name"), F.col("__n").alias("n"), (F.col("__n") - F.col(f"{c}__nn")).alias("n_null"),
+                        *[v.alias(k) for k, v in known.items()], quartiles.cast("array<double>").alias("q"))
+
+    rows = df.agg(*aggs).select(F.explode(F.array(*map(entry, [*numeric, *text]))).alias("x")).select("x.*")
+    if materialize:
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), _numeric(df, c).alias("x")) for c in numeric])
+        values = df.select(F.explode(cells).alias("v")).select("v.*")
+        rows = rows.drop("q").join(exact_quantiles(values, "column_name", "x", QUARTILES, materialize), "column_name", "left")
+    q1, median, q3 = (F.col("q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3")))
+    return rows.select("column_name", "n", "n_null", "min", q1, median, "mean", q3, "max")
 
 
 def table_overview(df: DataFrame) -> DataFrame:

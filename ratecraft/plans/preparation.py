@@ -171,16 +171,18 @@ def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted ratings of all uploaded bundles.
 
-    Also writes tables of the bundles that do not open and of the catalogue lines inside
-    the others.
+    Also writes tables of the bundles and members that cannot be read, and of the catalogue
+    lines inside the others.
     """
     st = study_for(spark, data_dir)
     bundles = st.table("archives")
-    st.ws.write(archives.archive_members(bundles).filter("NOT readable").select("archive_name"), "unreadable_archives")
-    as_file = F.concat_ws("/", "archive_name", "member").alias("source_file")
-    titles = archives.archive_lines(bundles, "/movies.dat").select(
-        as_file, "line_no", "value", F.col("uploaded_at").alias("received_at"))
-    _title_lines(st, titles, "archive_titles")
-    lines = archives.archive_lines(bundles, "/ratings.dat").withColumnRenamed("uploaded_at", "received_at")
-    return st.ws.write(ingest.parse_rating_lines(lines).filter("reason IS NULL").select(
+    st.ws.write(archives.archive_members(bundles).filter("NOT readable").select("archive_name", "member"),
+                "unreadable_archives")
+    lines = st.ws.write(archives.archive_lines(bundles, "/ratings.dat", "/movies.dat"), "archive_lines").withColumnRenamed(
+        "uploaded_at", "received_at")
+    titles = lines.filter(F.col("member").endswith("/movies.dat")).withColumn(
+        "source_file", F.concat_ws("/", "archive_name", "member"))
+    _title_lines(st, titles.select("source_file", "line_no", "value", "received_at"), "archive_titles")
+    parsed = ingest.parse_rating_lines(lines.filter(F.col("member").endswith("/ratings.dat")))
+    return st.ws.write(parsed.filter("reason IS NULL").select(
         "archive_name", "member", "line_no", "user_id", "item_id", "rating", "epoch_s"), "archive_ratings")

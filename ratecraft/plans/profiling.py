@@ -66,7 +66,8 @@ APPROX_SUMMARY_NUMERIC = ["user_id", "item_id", "rating", "rated_at"]
 
 def summarize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing count and exact six-number summary per column of the development set."""
-    return profile.summarize_columns(_dev(spark, data_dir), SUMMARY_NUMERIC, SUMMARY_TEXT)
+    st = study_for(spark, data_dir)
+    return profile.summarize_columns(st.development, SUMMARY_NUMERIC, SUMMARY_TEXT, materialize=st.ws.write)
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, name and type of each feature-table column, with its row count."""
@@ -120,6 +121,5 @@ def approx_summarize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     The quartiles come from mergeable quantile summaries with rank error at most
     m / 10000, so the pass needs no sort of the whole column.
     """
-    summary = profile.summarize_columns(_dev(spark, data_dir), APPROX_SUMMARY_NUMERIC,
-                                        exact=False, accuracy=10000)
+    summary = profile.summarize_columns(_dev(spark, data_dir), APPROX_SUMMARY_NUMERIC, accuracy=10000)
     return summary.select("column_name", "n", "n_null", "min", "q1", "median", "q3", "max")

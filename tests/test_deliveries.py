@@ -2,6 +2,7 @@
 
 import datetime as dt
 import io
+import random
 import zipfile
 
 from ratecraft.operators import ingest
@@ -56,3 +57,29 @@ def test_archives_list_members_and_report_broken_ones(spark):
         ("cut", None, False, None, None), ("none", None, False, None, None)}
     lines = archives.archive_lines(table, "/ratings.dat").select("line_no", "value").collect()
     assert [tuple(r) for r in lines] == [(1, "1::2::3::4"), (2, "5::6::3::8")]
+
+
+def test_a_damaged_member_is_reported_and_costs_no_other(spark):
+    def bundle(name, lines):
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as made:
+            made.writestr(f"{name}/README.txt", "read me")
+            made.writestr(f"{name}/ratings.dat", "\n".join(lines))
+        return bytearray(buffer.getvalue())
+
+    rng = random.Random(3)
+    lines = [f"{rng.randrange(10 ** 6)}::{rng.randrange(10 ** 6)}::3::5" for _ in range(3000)]
+    # Damage made for the test: a stream that cannot be unpacked, and one that only fails its checksum.
+    garbled, changed = bundle("g", lines), bundle("c", ["1::2::3::4"])
+    garbled[9000:9400] = bytes(400)
+    with zipfile.ZipFile(io.BytesIO(changed)) as made:
+        crc = made.getinfo("c/ratings.dat").CRC.to_bytes(4, "little")
+    changed = bytearray(bytes(changed).replace(crc, b"\0\0\0\0"))
+    table = spark.createDataFrame([("g", garbled, AT), ("c", changed, AT), ("fine", bundle("f", lines), AT)],
+                                  "archive_name string, payload binary, uploaded_at timestamp").repartition(1)
+    found = {(r["archive_name"], r["member"]): (r["readable"], r["n_lines"]) for r in archives.archive_members(table).collect()}
+    assert found == {("g", "g/README.txt"): (True, 1), ("g", "g/ratings.dat"): (False, None),
+                     ("c", "c/README.txt"): (True, 1), ("c", "c/ratings.dat"): (False, None),
+                     ("fine", "f/README.txt"): (True, 1), ("fine", "f/ratings.dat"): (True, 3000)}
+    got = archives.archive_lines(table, "/ratings.dat", "/movies.dat").orderBy("line_no").collect()
+    assert [(r["archive_name"], r["value"]) for r in got] == [("fine", x) for x in lines]

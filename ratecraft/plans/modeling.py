@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ratecraft.functions.metrics import missing_count, rmse
 from ratecraft.functions.titles import genre_tokens
 from ratecraft.operators import effects, factors, splits
+from ratecraft.operators.backtest import yearly_backtest
 from ratecraft.operators.joins import join_dimension
 from ratecraft.sources import text
 from ratecraft.plans.study import (COARSE_GRID, EFFECT_KEYS, FINE_GRID, REGULARIZED_LAMBDA,
@@ -209,6 +210,13 @@ def lambda_sweep_on_folds(spark: SparkSession, data_dir: str, k: int = 10,
             .select("lam", F.when(F.col("folds") == k, F.col("cv_rmse")).alias("cv_rmse")))
 
 
+def chronological_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the error of the regularized model fitted on all ratings of earlier years."""
+    st = study_for(spark, data_dir)
+    rows = st.features.select(F.year("rated_at").alias("year"), "rating", *EFFECT_KEYS)
+    return yearly_backtest(rows, EFFECT_KEYS, REGULARIZED_LAMBDA, st.ws.write)
+
+
 def _error_summary(scored: DataFrame, *group_cols: str) -> DataFrame:
     """Per group: n scored rows and RMSE of ``prediction`` (null if any is missing).
 
@@ -262,7 +270,7 @@ def _tuned_factors(st: RatingStudy, which: str) -> DataFrame:
     if which not in cache:
         rows, k = (st.train, 5) if which == "train" else (st.development, 10)
         folds = splits.assign_folds(rows.select("user_id", "item_id", "rating"), k, 17)
-        grid = factors.cross_validate(folds, "fold", FACTOR_RANKS, FACTOR_REGS, max_iter=10, seed=17)
+        grid = factors.cross_validate(folds, "fold", FACTOR_RANKS, FACTOR_REGS, max_iter=10, seed=17, ws=st.ws)
         cache[which] = st.ws.write(grid, f"factor_tuning_{which}")
     return cache[which]
 
@@ -281,7 +289,7 @@ def _factor_test_predictions(st: RatingStudy) -> DataFrame:
     cache = st.__dict__.setdefault("_factor_predictions", {})
     if "test" not in cache:
         rank, reg = _best_setting(_tuned_factors(st, "train"))
-        model = factors.fit_factors(st.train, rank, reg, max_iter=30, seed=17)
+        model = factors.fit_factors(st.train, rank, reg, max_iter=30, seed=17, ws=st.ws)
         users = st.ws.write(model.user_factors, "factor_users")
         items = st.ws.write(model.item_factors, "factor_items")
         scored = factors.predict_factors(st.test.select("user_id", "item_id", "rating"), users, items)
@@ -316,7 +324,7 @@ def final_factor_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     st = study_for(spark, data_dir)
     if "_final_factors" not in st.__dict__:
         rank, reg = _best_setting(_tuned_factors(st, "development"))
-        model = factors.fit_factors(st.development, rank, reg, max_iter=30, seed=17)
+        model = factors.fit_factors(st.development, rank, reg, max_iter=30, seed=17, ws=st.ws)
         scored = factors.predict_factors(st.validation.select("user_id", "item_id", "rating"),
                                          model.user_factors, model.item_factors)
         st.__dict__["_final_factors"] = st.ws.write(

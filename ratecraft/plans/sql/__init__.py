@@ -1,7 +1,8 @@
 """DuckDB SQL that states what jobs return, used to test them.
 
 ``study.sql`` builds the shared chain (clean snapshot R, feature table F, the two
-splits) as common table expressions over views named after the tables; each
+splits) as common table expressions over views named after the tables, and
+``_rating_lines.sql`` parses rating lines for the jobs that name ``parsed``; each other
 ``<job>.sql`` file is the final SELECT of one job over those expressions.
 """
 
@@ -22,6 +23,9 @@ def study_sql() -> str:
 def job_sql(name: str) -> str:
     """Full DuckDB SQL of job ``name``: the shared chain followed by its final SELECT."""
     body = _text(f"{name}.sql").strip()
+    if "parsed" in body:
+        rest = ",\n" + body[5:] if body.upper().startswith("WITH ") else "\n" + body
+        body = "WITH " + _text("_rating_lines.sql").strip() + rest
     if body.upper().startswith("WITH "):
         return study_sql() + ",\n" + body[5:]
     return study_sql() + "\n" + body
@@ -30,5 +34,5 @@ def job_sql(name: str) -> str:
 def oracle_queries() -> dict[str, str]:
     """Job name -> full SQL, for every job with a SQL file."""
     names = sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
-                   if p.name.endswith(".sql") and p.name != "study.sql")
+                   if p.name.endswith(".sql") and p.name != "study.sql" and p.name[0] != "_")
     return {n: job_sql(n) for n in names}

@@ -6,7 +6,7 @@ final jobs refit on development and score validation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.metrics import missing_count, rmse
@@ -235,22 +235,50 @@ def rmse_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return _error_summary(tokens, "tag")
 
 
-def rmse_by_activity_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lag model test error by the user's train activity in powers of ten.
+def _by_activity_band(st: RatingStudy, scored: DataFrame, *errors: Column) -> DataFrame:
+    """``scored`` test rows by their user's train activity in powers of ten: users, rows and ``errors``.
 
     The band is the number of decimal digits of the user's train count minus one,
     which equals floor(log10(count)) exactly, without floating-point rounding. The
     counts come from the user effect table, which already holds each user's train
     rows, so no extra pass over train is needed.
     """
-    st = study_for(spark, data_dir)
-    scored = _lag_predictions(st)
     activity = st.lag_model.effects["user_id"].select("user_id", F.col("n").alias("train_n"))
     banded = join_dimension(scored, activity, "user_id", "inner").withColumn(
         "band", (F.length(F.col("train_n").cast("string")) - 1).cast("int"))
-    return banded.groupBy("band").agg(
-        F.count_distinct("user_id").alias("n_users"), F.count(F.lit(1)).alias("n"),
-        rmse(F.col("rating"), F.col("prediction")).alias("rmse"))
+    return banded.groupBy("band").agg(F.count_distinct("user_id").alias("n_users"), F.count(F.lit(1)).alias("n"), *errors)
+
+
+def rmse_by_activity_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag model test error by the user's train activity in powers of ten."""
+    st = study_for(spark, data_dir)
+    return _by_activity_band(st, _lag_predictions(st), rmse(F.col("rating"), F.col("prediction")).alias("rmse"))
+
+
+def factor_rmse_by_activity_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factor model test error by the user's train activity, beside the lag model's: who gains from factors?"""
+    st = study_for(spark, data_dir)
+    lag = _lag_predictions(st).select("user_id", "item_id", F.col("prediction").alias("lag_prediction"))
+    scored = _factor_test_predictions(st).join(lag, ["user_id", "item_id"])
+    return _by_activity_band(st, scored, rmse(F.col("rating"), F.col("prediction")).alias("rmse"),
+                             rmse(F.col("rating"), F.col("lag_prediction")).alias("lag_rmse"))
+
+
+def regularized_rmse_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regularized model test error per genre token, beside the lag model's: which genres gain from the penalty?
+
+    Without a best penalty there is no such model, and its error is null.
+    """
+    st = study_for(spark, data_dir)
+    lam, _ = st.best_lambda
+    scored = _lag_predictions(st).withColumnRenamed("prediction", "lag_prediction")
+    if lam is None:
+        scored = scored.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = effects.predict_additive(scored, st.regularized_model(lam)).withColumn("prediction", F.col("pred")[0])
+    tokens = scored.select(F.explode_outer(genre_tokens("genres")).alias("tag"), "rating", "prediction", "lag_prediction")
+    return tokens.groupBy("tag").agg(F.count(F.lit(1)).alias("n"), rmse(F.col("rating"), F.col("prediction")).alias("rmse"),
+                                     rmse(F.col("rating"), F.col("lag_prediction")).alias("lag_rmse"))
 
 
 def rmse_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:

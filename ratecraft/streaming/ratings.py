@@ -7,13 +7,10 @@ that copy arriving first, so results do not change with the borders between batc
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ratecraft.functions.time import epoch_to_timestamp
 from ratecraft.operators import ingest
@@ -67,54 +64,48 @@ def counted_lines(log: BatchLog) -> DataFrame:
 
 
 # -- item statistics ----------------------------------------------------------------------
-def newest_rating(lines: dict[str, list]) -> float | None:
-    """The rating that counts among the ``lines`` of one user and item; None if none was valid when first received.
+def newest_rating(lines: Column) -> Column:
+    """The rating that counts among ``lines`` of one user and item; null if none was valid when first received."""
+    def first_copy(x: Column) -> Column:
+        return ~F.exists(lines, lambda y: (y["source_file"] == x["source_file"]) & (y["line_no"] == x["line_no"])
+                         & (y["received_at"] < x["received_at"]))
 
-    ``lines`` maps file and line number to first receipt, time rated and rating.
-    """
-    valid = [(epoch, received, *json.loads(name), rating) for name, (received, epoch, rating) in lines.items()
-             if epoch <= received // 1_000_000]
-    return max(valid)[-1] if valid else None
+    valid = F.filter(lines, lambda x: (x["epoch_s"] <= F.unix_seconds(x["received_at"])) & first_copy(x))
+    order = ["epoch_s", "received_at", "source_file", "line_no", "rating"]
+    return F.array_max(F.transform(valid, lambda x: F.struct(*[x[c].alias(c) for c in order])))["rating"]
 
 
-def rating_changes(key: tuple[int, int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """How the newest rating of one user and item changes the item's count and total.
+def rating_changes(pairs: DataFrame) -> DataFrame:
+    """How the latest batch changes each item's number of ratings and their total: item_id, more, added.
 
-    The state holds all lines of the pair, which are few. An older rating is taken back when
-    a newer one comes, and a late or repeated line changes nothing.
+    ``pairs`` has item_id and all ``lines`` so far of one user and item, which are few, each
+    with the time of the batch in which it ``arrived``. An older rating is taken back when a
+    newer one comes, and a late or repeated line changes nothing.
     """
-    lines = json.loads(state.get[0]) if state.exists else {}
-    before = newest_rating(lines)
-    for batch in batches:
-        for file, line, received, epoch, rating in zip(*(batch[c] for c in ("source_file", "line_no", "received", "epoch_s", "rating"))):
-            name = json.dumps([file, int(line)])
-            first = min(int(received), lines[name][0]) if name in lines else int(received)
-            lines[name] = [first, int(epoch), float(rating)]
-    state.update((json.dumps(lines),))
-    after = newest_rating(lines)
-    if after != before:
-        yield pd.DataFrame({"item_id": [key[1]], "more": [(after is not None) - (before is not None)],
-                            "added": [(after or 0.0) - (before or 0.0)]})
+    latest = F.array_max(F.transform("lines", lambda x: x["arrived"]))
+    known = F.filter("lines", lambda x: x["arrived"] < F.col("latest"))
+    rated = pairs.withColumn("latest", latest).withColumn("known", known).select(
+        "item_id", newest_rating(F.col("lines")).alias("after"), newest_rating(F.col("known")).alias("before"))
+    one, none = F.lit(1), F.lit(0)
+    return rated.groupBy("item_id").agg(
+        F.sum(F.when(F.col("after").isNull(), none).otherwise(one) - F.when(F.col("before").isNull(), none).otherwise(one)).alias("more"),
+        F.sum(F.coalesce("after", F.lit(0.0)) - F.coalesce("before", F.lit(0.0))).alias("added"))
 
 
 def follow_item_stats(spark: SparkSession, source: str, folder: str, files: int | None = None) -> BatchLog:
     """Keep the changes that newly arrived lines make to each item's ratings, in ``folder``.
 
-    Only the newest rating of each user and item counts. Items are summed up within a batch
-    before they are written, so a title that everybody rates takes one row.
+    Only the newest rating of each user and item counts. The stream's state holds the lines
+    of every pair. Items are summed up within a batch before they are written, so a title
+    that everybody rates takes one row.
     """
     log = BatchLog(spark, f"{folder}/changes", CHANGES)
     parsed = ingest.parse_rating_lines(arriving(spark, source, files))
     # A line may be too early for its first copy and not for a later one, so both take part.
-    typed = parsed.filter("reason IS NULL OR reason = 'time_range' AND epoch_s >= 0").select(
-        "source_file", "line_no", "user_id", "item_id", "rating", "epoch_s", F.unix_micros("received_at").alias("received"))
-    changes = typed.groupBy("user_id", "item_id").applyInPandasWithState(
-        rating_changes, CHANGES, "lines string", "append", GroupStateTimeout.NoTimeout)
-
-    def summed(batch: DataFrame, number: int) -> None:
-        log.append(batch.groupBy("item_id").agg(F.sum("more").alias("more"), F.sum("added").alias("added")), number)
-
-    follow(changes, f"{folder}/checkpoint", summed)
+    typed = parsed.filter("reason IS NULL OR reason = 'time_range' AND epoch_s >= 0").withColumn("arrived", F.current_timestamp())
+    line = F.struct("epoch_s", "received_at", "source_file", "line_no", "rating", "arrived")
+    pairs = typed.groupBy("user_id", "item_id").agg(F.collect_set(line).alias("lines"))
+    follow(pairs, f"{folder}/checkpoint", lambda batch, number: log.append(rating_changes(batch), number), "update")
     return log
 
 

@@ -15,6 +15,7 @@ the least room.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -52,10 +53,11 @@ class WordIds(dict):
         super().__init__()
         self.earlier: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)", re.IGNORECASE)
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
+        if word[-1:] in (".", ",") and word[:-1].lower().isalpha():
             # Letters and the mark after them are always separate tokens.
             return self[word[:-1]] + self[word[-1]]
         if len(self) >= REMEMBERED_WORDS // 2:
@@ -63,14 +65,22 @@ class WordIds(dict):
             self.clear()
         ids = self.earlier.pop(word, None)
         if ids is None:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = self.ids(word)
         self[word] = ids
         return ids
 
+    def ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def encode(self, text: str | None) -> bytes:
-        """The ids of ``text``: the tokenizer joins nothing across a space or a line break."""
+        """The ids of ``text``: the tokenizer joins nothing across a space or a line break.
+
+        A text that names one of the tokenizer's own tokens, which may hold spaces, is encoded whole.
+        """
         if not text:
             return b""
+        if self.added.search(text):
+            return self.ids(text)
         words = (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
         return b"".join(map(self.__getitem__, words))
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm import inputs
 from ratecraft.llm.mixing import running_totals
+from ratecraft.llm.token_alignment import byte_values
 
 SEQUENCE_LENGTH = 2048
 END_ID = 0
@@ -36,6 +38,10 @@ GROUPS = 12
 SMALL_PART = 4
 #: Words whose ids a worker remembers.
 REMEMBERED_WORDS = 1_600_000
+#: Letters before this one have no accents of their own.
+LATIN_END = "\u0250"
+#: How byte-level vocabularies write each byte.
+LETTERS = {byte: letter for letter, byte in byte_values().items()}
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -53,6 +59,7 @@ class WordIds(dict):
         super().__init__()
         self.earlier: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.added = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)", re.IGNORECASE)
 
@@ -70,7 +77,12 @@ class WordIds(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if text.isalpha() and max(text) < LATIN_END and text == text.lower():
+            # What the tokenizer does before it looks for tokens leaves such a word whole.
+            found = [t.id for t in self.model.tokenize(text.encode().decode("latin-1").translate(LETTERS))]
+        else:
+            found = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(found)}I", *found)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text``: the tokenizer joins nothing across a space or a line break.

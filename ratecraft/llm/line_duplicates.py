@@ -72,11 +72,11 @@ def may_match(n: Column, parity: Column, m: Column, other: Column) -> Column:
     return F.bit_count(parity.bitwiseXOR(other)) <= n + m - 2 * least_common(n, m)
 
 
-def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b: content) that match by their full sets of words."""
-    pairs = inputs.stored(pairs.distinct(), "pairs")
+def compared(pairs: DataFrame, lines: DataFrame, scratch: Workspace) -> DataFrame:
+    """Those of ``pairs`` (a, b: content) that match by the full sets of words in ``lines``."""
     named = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
-    words = inputs.stored(join_dimension(sets.select("content", "words"), named, "content", "left_semi"), "words")
+    words = scratch.write(join_dimension(lines.select("content", "words"), named, "content", "left_semi")
+                          .groupBy("content").agg(F.first("words").alias("words")), "words")
     ours = words.select(F.col("content").alias("a"), F.col("words").alias("ours"))
     theirs = words.select(F.col("content").alias("b"), F.col("words").alias("theirs"))
     shared = F.size(F.array_intersect("ours", "theirs"))
@@ -96,19 +96,15 @@ def possible(n: str, place: str, m: str, other: str) -> Column:
             & (rest >= least_common(F.col(n), F.col(m))))
 
 
-def matching_sets(sets: DataFrame) -> DataFrame:
-    """All pairs of different ``sets`` (content, n, words) that match: a and b, each pair once."""
-    sets = sets.filter(F.col("n") >= VARIANT_WORDS)
-    # Only the comparison reads all words; the join before it reads these short columns.
-    rare = inputs.stored(sets.select(
-        "content", "n", F.expr("aggregate(words, 0L, (a, w) -> a ^ shiftleft(1L, w))").alias("parity"),
-        F.slice(rarest_first(F.col("words"), bucket_ranks(sets)), F.lit(1), prefix_length(F.col("n"))).alias("rare")),
-        "rare").select("content", "n", "parity", F.posexplode("rare").alias("place", "word"))
+def possible_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b: content) of different ``sets`` (content, n, parity, rare) that may match, each once."""
     # Both sides are the same rows, so Spark shuffles them once.
-    met = rare.alias("a").join(rare.alias("b"), F.col("a.word") == F.col("b.word")).filter(
+    rare = sets.select("content", "n", "parity", F.posexplode("rare").alias("place", "word")).withColumn(
+        "word", F.col("word").bitwiseAND((1 << 33) - 1))
+    return rare.alias("a").join(rare.alias("b"), F.col("a.word") == F.col("b.word")).filter(
         (F.col("a.content") < F.col("b.content")) & possible("a.n", "a.place", "b.n", "b.place")
-        & may_match(F.col("a.n"), F.col("a.parity"), F.col("b.n"), F.col("b.parity")))
-    return compared(met.select(F.col("a.content").alias("a"), F.col("b.content").alias("b")), sets)
+        & may_match(F.col("a.n"), F.col("a.parity"), F.col("b.n"), F.col("b.parity"))).select(
+        F.col("a.content").alias("a"), F.col("b.content").alias("b")).distinct()
 
 
 def line_matches(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -124,13 +120,15 @@ def line_matches(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     scratch = Workspace(docs.sparkSession)
     lines = scratch.write(line_words(docs.filter("doc_id IS NOT NULL")), "lines")
-    sets = inputs.stored(lines.groupBy("content").agg(
-        F.min("at").alias("first"), F.count("*").alias("copies"), F.first("n").alias("n"),
-        F.first("words").alias("words")), "sets")
-    places = inputs.stored(lines.select("at", "content"), "places")
-    scratch.release()
-
-    matches = matching_sets(sets)
+    # All words stay where they are until pairs are compared; the join reads these short columns.
+    rare = F.slice(rarest_first(F.col("words"), bucket_ranks(lines)), F.lit(1), prefix_length(F.col("n")))
+    sets = scratch.write(lines.select(
+        "at", "content", "n", F.expr("aggregate(words, 0L, (a, w) -> a ^ shiftleft(1L, w))").alias("parity"),
+        F.when(F.col("n") >= VARIANT_WORDS, rare).alias("rare")).groupBy("content").agg(
+        F.min("at").alias("first"), F.count("*").alias("copies"),
+        *[F.first(c).alias(c) for c in ("n", "parity", "rare")]), "sets")
+
+    matches = compared(scratch.write(possible_pairs(sets), "pairs"), lines, scratch)
     known = sets.select("content", "first", "copies")
     pairs = inputs.stored(
         matches.join(known.toDF("a", "first_a", "copies_a"), "a").join(known.toDF("b", "first_b", "copies_b"), "b"), "matches")
@@ -139,7 +137,9 @@ def line_matches(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     linked = known.join(others, "content", "left").select(
         "content", "first", F.least("first", "other").alias("earlier"),
         (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links")).filter("n_links > 0")
-    return (inputs.stored(places.join(linked, "content").drop("content"), "linked"),
+    matched = inputs.stored(lines.select("at", "content").join(linked, "content").drop("content"), "linked")
+    scratch.release()
+    return (matched,
             pairs.select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
 
 

@@ -64,12 +64,16 @@ def least_common(n: Column, m: Column) -> Column:
     return F.ceil(PERCENT * (n + m) / F.lit(100 + PERCENT) - 1e-9)
 
 
-def may_match(n: Column, parity: Column, m: Column, other: Column) -> Column:
-    """False only if lines of ``n`` and ``m`` words differ in too many words to match.
+def parities(words: str) -> list[Column]:
+    """128 bits of a set of ``words``, as two numbers: each word flips one of them."""
+    return [F.expr(f"aggregate({words}, 0L, (a, w) -> a ^ if(w & 64 = {half}, shiftleft(1L, w), 0L))") for half in (0, 64)]
 
-    A word flips one of 64 bits, so two lines differ in at least as many words as bits.
-    """
-    return F.bit_count(parity.bitwiseXOR(other)) <= n + m - 2 * least_common(n, m)
+
+def may_match(a: str, b: str) -> Column:
+    """False only if lines ``a`` and ``b`` differ in too many words to match: in fewer bits than in words."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    bits = [F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))) for half in ("even", "odd")]
+    return bits[0] + bits[1] <= n + m - 2 * least_common(n, m)
 
 
 def compared(pairs: DataFrame, lines: DataFrame, scratch: Workspace) -> DataFrame:
@@ -97,13 +101,13 @@ def possible(n: str, place: str, m: str, other: str) -> Column:
 
 
 def possible_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b: content) of different ``sets`` (content, n, parity, rare) that may match, each once."""
+    """Pairs (a, b: content) of different ``sets`` (content, n, even, odd, rare) that may match, each once."""
     # Both sides are the same rows, so Spark shuffles them once.
-    rare = sets.select("content", "n", "parity", F.posexplode("rare").alias("place", "word")).withColumn(
+    rare = sets.select("content", "n", "even", "odd", F.posexplode("rare").alias("place", "word")).withColumn(
         "word", F.col("word").bitwiseAND((1 << 33) - 1))
     return rare.alias("a").join(rare.alias("b"), F.col("a.word") == F.col("b.word")).filter(
         (F.col("a.content") < F.col("b.content")) & possible("a.n", "a.place", "b.n", "b.place")
-        & may_match(F.col("a.n"), F.col("a.parity"), F.col("b.n"), F.col("b.parity"))).select(
+        & may_match("a", "b")).select(
         F.col("a.content").alias("a"), F.col("b.content").alias("b")).distinct()
 
 
@@ -122,13 +126,16 @@ def line_matches(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines = scratch.write(line_words(docs.filter("doc_id IS NOT NULL")), "lines")
     # All words stay where they are until pairs are compared; the join reads these short columns.
     rare = F.slice(rarest_first(F.col("words"), bucket_ranks(lines)), F.lit(1), prefix_length(F.col("n")))
+    even, odd = parities("words")
     sets = scratch.write(lines.select(
-        "at", "content", "n", F.expr("aggregate(words, 0L, (a, w) -> a ^ shiftleft(1L, w))").alias("parity"),
+        "at", "content", "n", even.alias("even"), odd.alias("odd"),
         F.when(F.col("n") >= VARIANT_WORDS, rare).alias("rare")).groupBy("content").agg(
         F.min("at").alias("first"), F.count("*").alias("copies"),
-        *[F.first(c).alias(c) for c in ("n", "parity", "rare")]), "sets")
-
-    matches = compared(scratch.write(possible_pairs(sets), "pairs"), lines, scratch)
+        *[F.first(c).alias(c) for c in ("n", "even", "odd", "rare")]), "sets")
+    inputs.free_shuffles(docs.sparkSession)
+    candidates = scratch.write(possible_pairs(sets), "pairs")
+    inputs.free_shuffles(docs.sparkSession)
+    matches = compared(candidates, lines, scratch)
     known = sets.select("content", "first", "copies")
     pairs = inputs.stored(
         matches.join(known.toDF("a", "first_a", "copies_a"), "a").join(known.toDF("b", "first_b", "copies_b"), "b"), "matches")

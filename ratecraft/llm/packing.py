@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm import inputs
 from ratecraft.llm.mixing import running_totals
-from ratecraft.llm.token_alignment import byte_values
 
 SEQUENCE_LENGTH = 2048
 END_ID = 0
@@ -37,11 +36,11 @@ GROUPS = 12
 #: Pieces up to this part of a sequence are small.
 SMALL_PART = 4
 #: Words whose ids a worker remembers.
-REMEMBERED_WORDS = 1_600_000
+REMEMBERED_WORDS = 1_000_000
 #: Letters before this one have no accents of their own.
 LATIN_END = "\u0250"
 #: How byte-level vocabularies write each byte.
-LETTERS = {byte: letter for letter, byte in byte_values().items()}
+LETTERS = {byte: letter for letter, byte in inputs.byte_values().items()}
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 

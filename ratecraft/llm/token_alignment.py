@@ -34,13 +34,6 @@ ALIGNED = ("slice bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint
            "links binary, pairs array<struct<a: int, b: int, n: bigint>>")
 
 
-def byte_values() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for: printable ones themselves, others from 256 on."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
-
-
 class WordTokens:
     """Ids and byte lengths of the tokens of words, by a byte-level (A) and a piece (B) tokenizer.
 
@@ -57,7 +50,7 @@ class WordTokens:
         self.bytes = Tokenizer.from_str(byte_model)
         self.bytes.encode_special_tokens = True
         self.pieces = SentencePieceProcessor(model_proto=piece_model)
-        letters, size = byte_values(), self.pieces.get_piece_size()
+        letters, size = inputs.byte_values(), self.pieces.get_piece_size()
         names = [self.pieces.id_to_piece(i) for i in range(size)]
         self.spelt = (
             [bytes(letters.get(c, 63) for c in self.bytes.id_to_token(i) or "") for i in range(self.bytes.get_vocab_size())],

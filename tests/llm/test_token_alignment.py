@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from ratecraft.llm import token_alignment
+from ratecraft.llm import inputs, token_alignment
 
 SCHEMA = "doc_id bigint, text string, a string, pairs int"
 
@@ -30,7 +30,7 @@ def plain_alignment(texts, files):
     from tokenizers import Tokenizer
     a_side, b_side = Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
     a_side.encode_special_tokens = True
-    letters = {v: k for k, v in token_alignment.byte_values().items()}
+    letters = {v: k for k, v in inputs.byte_values().items()}
     assert len(letters) == 256
     out = []
     for text in texts:

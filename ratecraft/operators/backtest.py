@@ -16,7 +16,8 @@ from ratecraft.operators.joins import fits_broadcast, null_safe_join
 
 
 def yearly_backtest(rows: DataFrame, keys: Sequence[str], lam: float,
-                    materialize: Callable[[DataFrame, str], DataFrame], known: Sequence[str] = ("user_id", "item_id")) -> DataFrame:
+                    materialize: Callable[[DataFrame, str], DataFrame],
+                    known: Sequence[str] = ("user_id", "item_id")) -> DataFrame:
     """Errors of predicting each year's ratings from all earlier ones: one row per ``year``.
 
     ``rows`` has year, rating and ``keys``, whose effects are fitted in that order with
@@ -38,7 +39,8 @@ def yearly_backtest(rows: DataFrame, keys: Sequence[str], lam: float,
     def at(values: str, i: int) -> Column:
         return F.get(F.col(values), F.lit(i))
 
-    data = rows.withColumn("slot", F.array_position(F.array(*[F.lit(y) for y in years or [0]]), F.col("year")).cast("int") - 1).withColumn(
+    place = F.array_position(F.array(*[F.lit(y) for y in years or [0]]), F.col("year"))
+    data = rows.withColumn("slot", place.cast("int") - 1).withColumn(
         "res", F.transform(mu, lambda m: F.col("rating") - m))
     for key in keys:
         # What a year adds counts in all later slots, so years are summed up first.
@@ -58,7 +60,8 @@ def yearly_backtest(rows: DataFrame, keys: Sequence[str], lam: float,
     all_known = F.lit(True)
     for key in known:
         all_known &= F.col(f"seen_{key}")
-    scored = data.select("year", (F.col("rating") - F.get(mu, F.col("slot"))).alias("plain"), error.alias("error"), all_known.alias("known"))
+    plain = F.col("rating") - F.get(mu, F.col("slot"))
+    scored = data.select("year", plain.alias("plain"), error.alias("error"), all_known.alias("known"))
 
     def rmse(x: Column) -> Column:
         return F.sqrt(F.avg(x * x))

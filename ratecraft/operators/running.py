@@ -20,7 +20,8 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str], w
     ranged = materialize(df.repartitionByRange(*groups, *order).withColumn("__range", F.spark_partition_id()), "ranged")
     earlier = Window.partitionBy(*groups).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranged.groupBy("__range", *groups).agg(F.sum(weight).alias("__sum")).select(
-        F.col("__range"), *[F.col(g).alias(f"__{g}") for g in groups], F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__start"))
+        F.col("__range"), *[F.col(g).alias(f"__{g}") for g in groups],
+        F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__start"))
     within = Window.partitionBy("__range", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     summed = ranged.withColumn("__within", F.coalesce(F.sum(weight).over(within), F.lit(0))).alias("r")
     same = F.col("r.__range") == F.col("s.__range")
@@ -43,10 +44,12 @@ def exact_quantiles(values: DataFrame, key: str, value: str, shares: Sequence[fl
     # One row for each key.
     sizes = F.broadcast(counts.groupBy(key).agg(F.sum("n").alias("size")))
     at = F.array(*[(F.col("size") - 1) * F.lit(float(s)) for s in shares])
-    low, high = (F.transform(at, lambda p: F.when((f(p) >= F.col("before")) & (f(p) < F.col("before") + F.col("n")), F.col(value)))
+    end = F.col("before") + F.col("n")
+    low, high = (F.transform(at, lambda p: F.when((f(p) >= F.col("before")) & (f(p) < end), F.col(value)))
                  for f in (F.floor, F.ceil))
     placed = ranked.join(sizes, key).select(key, "size", low.alias("low"), high.alias("high"))
-    found = placed.groupBy(key, "size").agg(*[F.max(F.col(side)[i]).alias(f"{side}{i}") for i in range(len(shares)) for side in ("low", "high")])
+    found = placed.groupBy(key, "size").agg(
+        *[F.max(F.col(side)[i]).alias(f"{side}{i}") for i in range(len(shares)) for side in ("low", "high")])
 
     def between(i: int, share: float):
         place = (F.col("size") - 1) * F.lit(float(share))

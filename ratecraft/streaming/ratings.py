@@ -86,9 +86,8 @@ def rating_changes(pairs: DataFrame) -> DataFrame:
     known = F.filter("lines", lambda x: x["arrived"] < F.col("latest"))
     rated = pairs.withColumn("latest", latest).withColumn("known", known).select(
         "item_id", newest_rating(F.col("lines")).alias("after"), newest_rating(F.col("known")).alias("before"))
-    one, none = F.lit(1), F.lit(0)
     return rated.groupBy("item_id").agg(
-        F.sum(F.when(F.col("after").isNull(), none).otherwise(one) - F.when(F.col("before").isNull(), none).otherwise(one)).alias("more"),
+        (F.count("after") - F.count("before")).alias("more"),
         F.sum(F.coalesce("after", F.lit(0.0)) - F.coalesce("before", F.lit(0.0))).alias("added"))
 
 

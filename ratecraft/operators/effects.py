@@ -135,6 +135,18 @@ def predict_additive(df: DataFrame, model: AdditiveModel, keys: Sequence[str] |
     return out
 
 
+def attach_effects(df: DataFrame, model: AdditiveModel, names: Sequence[str],
+                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+    """``df`` plus the effect of each of the model's keys (first lambda) in the columns ``names``.
+
+    An effect is null where the key was not seen in training.
+    """
+    for key, name in zip(model.keys, names):
+        effect = model.effect(key, name=name).drop("n")
+        df = _join_effect(df, effect, model.group_cols, key, "left", fits_broadcast(effect, broadcast_limit))
+    return df
+
+
 def rmse_per_lambda(scored: DataFrame, lambdas: Sequence[float], label: str = "rating",
                     group_cols: Sequence[str] = ()) -> DataFrame:
     """``group_cols + [lam, n, n_missing, rmse]`` from the ``pred`` arrays of ``scored``.

@@ -13,6 +13,7 @@ from ratecraft.functions.metrics import missing_count, rmse
 from ratecraft.functions.titles import genre_tokens
 from ratecraft.operators import effects, factors, splits
 from ratecraft.operators.backtest import yearly_backtest
+from ratecraft.operators.comparison import paired_gains
 from ratecraft.operators.joins import join_dimension
 from ratecraft.sources import text
 from ratecraft.plans.study import (COARSE_GRID, EFFECT_KEYS, FINE_GRID, REGULARIZED_LAMBDA,
@@ -90,29 +91,36 @@ def best_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.best_lambda(study_for(spark, data_dir).coarse_sweep)
 
 
+ADDITIVE_MODELS = ["mean", "item", "item_user", "item_user_lag", "item_user_tag", "regularized"]
+
+
+def _additive_scores(st: RatingStudy) -> DataFrame:
+    """Test rows with the prediction of each of the additive models, in the column of its name.
+
+    A model has no prediction (null) for a lag that train lacks, and the regularized one has
+    none at all without a best lambda. Written once per study.
+    """
+    if "_additive_scores" not in st.__dict__:
+        lam, _ = st.best_lambda
+        tags = effects.flag_effects(st.lag_model, st.flags).collect()
+        rows = effects.attach_effects(st.test, st.lag_model, ["b_item", "b_user", "b_lag"])
+        mu, regularized = F.lit(st.train_mean), F.lit(None).cast("double")
+        if lam is not None:
+            rows = effects.attach_effects(rows, st.regularized_model(lam), ["r_item", "r_user", "r_lag"])
+            regularized = mu + F.col("r_item") + F.col("r_user") + F.col("r_lag")
+        item_user = mu + F.col("b_item") + F.col("b_user")
+        scores = [mu, mu + F.col("b_item"), item_user, item_user + F.col("b_lag"),
+                  item_user + effects.flag_effect_sum(tags, st.flags), regularized]
+        st.__dict__["_additive_scores"] = st.ws.write(rows.select(
+            "user_id", "item_id", "rating", *[x.alias(name) for x, name in zip(scores, ADDITIVE_MODELS)]), "additive_scores")
+    return st.__dict__["_additive_scores"]
+
+
 def _leaderboard_rows(st: RatingStudy) -> DataFrame:
-    mu = st.train_mean
-    lag_scored = effects.predict_additive(st.test, st.lag_model)
-    lam, _ = st.best_lambda
-    reg = effects.predict_additive(st.test, st.regularized_model(lam if lam is not None else 0.0))
-    tag_scored = _tag_model_predictions(st, include_lag=False)
-
-    def one(df: DataFrame, step: int, method: str, prediction) -> DataFrame:
-        return df.agg(rmse(F.col("rating"), prediction).alias("rmse")).select(
-            F.lit(step).alias("step"), F.lit(method).alias("method"), "rmse")
-
-    item_only = effects.predict_additive(st.test, st.lag_model, ["item_id"])
-    item_user = effects.predict_additive(st.test, st.lag_model, ["item_id", "user_id"])
-    rows = [one(st.test, 1, "mean", F.lit(mu)),
-            one(item_only, 2, "item", F.col("pred")[0]),
-            one(item_user, 3, "item_user", F.col("pred")[0]),
-            one(lag_scored, 4, "item_user_lag", F.col("pred")[0]),
-            one(tag_scored, 5, "item_user_tag", F.col("prediction")),
-            one(reg, 6, "regularized", F.col("pred")[0])]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    errors = _additive_scores(st).agg(*[rmse(F.col("rating"), F.col(name)).alias(name) for name in ADDITIVE_MODELS])
+    return errors.select(F.inline(F.array(*[
+        F.struct(F.lit(step).alias("step"), F.lit(name).alias("method"), F.col(name).alias("rmse"))
+        for step, name in enumerate(ADDITIVE_MODELS, 1)])))
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +129,12 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.ws.write(_leaderboard_rows(st), "model_leaderboard").orderBy("step")
 
 
+def leaderboard_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much lower is the squared error of each additive model than that of each earlier one, and is it chance?"""
+    st = study_for(spark, data_dir)
+    return paired_gains(_additive_scores(st), "rating", ADDITIVE_MODELS, "user_id", st.ws.write)
+
+
 def tag_model_lag_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of the genre-flag model without and with the lag term."""
     st = study_for(spark, data_dir)
@@ -151,7 +165,7 @@ def _final_regularized(st: RatingStudy, grid: list[float], mu: float | None) ->
     return effects.rmse_per_lambda(scored, grid)
 
 
-def _leaderboard_row(st: RatingStudy, step: int, method: str, scored: DataFrame) -> DataFrame:
+def leaderboard_row(st: RatingStudy, step: int, method: str, scored: DataFrame) -> DataFrame:
     """Write one row of the final leaderboard, once per study, and return it."""
     rows = st.__dict__.setdefault("_leaderboard", {})
     if step not in rows:
@@ -168,7 +182,7 @@ def final_regularized_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     if "_final_regularized" not in st.__dict__:
         best = effects.best_lambda(_final_regularized(st, FINE_GRID, mu))
         st.__dict__["_final_regularized"] = st.ws.write(best.select("lam", F.lit(mu).alias("mu"), "rmse"), "final")
-        _leaderboard_row(st, 8, "final_regularized", st.__dict__["_final_regularized"])
+        leaderboard_row(st, 8, "final_regularized", st.__dict__["_final_regularized"])
     return st.__dict__["_final_regularized"]
 
 
@@ -259,7 +273,7 @@ def factor_rmse_by_activity_band(spark: SparkSession, data_dir: str) -> DataFram
     """Factor model test error by the user's train activity, beside the lag model's: who gains from factors?"""
     st = study_for(spark, data_dir)
     lag = _lag_predictions(st).select("user_id", "item_id", F.col("prediction").alias("lag_prediction"))
-    scored = _factor_test_predictions(st).join(lag, ["user_id", "item_id"])
+    scored = factor_test_predictions(st).join(lag, ["user_id", "item_id"])
     return _by_activity_band(st, scored, rmse(F.col("rating"), F.col("prediction")).alias("rmse"),
                              rmse(F.col("rating"), F.col("lag_prediction")).alias("lag_rmse"))
 
@@ -292,7 +306,7 @@ FACTOR_RANKS = list(range(1, 16))
 FACTOR_REGS = [0.01, 0.1]
 
 
-def _tuned_factors(st: RatingStudy, which: str) -> DataFrame:
+def tuned_factors(st: RatingStudy, which: str) -> DataFrame:
     """Cross-validated (rank, reg) grid on train (5 folds) or development (10 folds), kept per study."""
     cache = st.__dict__.setdefault("_factor_tuning", {})
     if which not in cache:
@@ -303,20 +317,20 @@ def _tuned_factors(st: RatingStudy, which: str) -> DataFrame:
     return cache[which]
 
 
-def _best_setting(grid: DataFrame) -> tuple[int, float]:
+def best_setting(grid: DataFrame) -> tuple[int, float]:
     best = grid.filter("is_best").first()
     return int(best["rank"]), float(best["reg"])
 
 
 def tune_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validated RMSE of every factor rank 1..15 and penalty 0.01, 0.1 on train."""
-    return _tuned_factors(study_for(spark, data_dir), "train")
+    return tuned_factors(study_for(spark, data_dir), "train")
 
 
-def _factor_test_predictions(st: RatingStudy) -> DataFrame:
+def factor_test_predictions(st: RatingStudy) -> DataFrame:
     cache = st.__dict__.setdefault("_factor_predictions", {})
     if "test" not in cache:
-        rank, reg = _best_setting(_tuned_factors(st, "train"))
+        rank, reg = best_setting(tuned_factors(st, "train"))
         model = factors.fit_factors(st.train, rank, reg, max_iter=30, seed=17, ws=st.ws)
         users = st.ws.write(model.user_factors, "factor_users")
         items = st.ws.write(model.item_factors, "factor_items")
@@ -328,7 +342,7 @@ def _factor_test_predictions(st: RatingStudy) -> DataFrame:
 
 def factor_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the tuned factor model on train for 30 iterations and predict every test rating."""
-    return _factor_test_predictions(study_for(spark, data_dir))
+    return factor_test_predictions(study_for(spark, data_dir))
 
 
 def factor_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,14 +365,14 @@ def final_factor_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune on development with ten folds, refit for 30 iterations and score validation."""
     st = study_for(spark, data_dir)
     if "_final_factors" not in st.__dict__:
-        rank, reg = _best_setting(_tuned_factors(st, "development"))
+        rank, reg = best_setting(tuned_factors(st, "development"))
         model = factors.fit_factors(st.development, rank, reg, max_iter=30, seed=17, ws=st.ws)
         scored = factors.predict_factors(st.validation.select("user_id", "item_id", "rating"),
                                          model.user_factors, model.item_factors)
         st.__dict__["_final_factors"] = st.ws.write(
             scored.agg(rmse(F.col("rating"), F.col("prediction")).alias("rmse")).select(
                 F.lit(rank).cast("int").alias("rank"), F.lit(reg).alias("reg"), "rmse"), "final_factors")
-        _leaderboard_row(st, 9, "final_factorization", st.__dict__["_final_factors"])
+        leaderboard_row(st, 9, "final_factorization", st.__dict__["_final_factors"])
     return st.__dict__["_final_factors"]
 
 
@@ -371,8 +385,8 @@ def final_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [
         additive,
         factor_test.select(F.lit(7).alias("step"), F.lit("factorization").alias("method"), "rmse"),
-        _leaderboard_row(st, 8, "final_regularized", final_regularized_eval(spark, data_dir)),
-        _leaderboard_row(st, 9, "final_factorization", final_factor_eval(spark, data_dir)),
+        leaderboard_row(st, 8, "final_regularized", final_regularized_eval(spark, data_dir)),
+        leaderboard_row(st, 9, "final_factorization", final_factor_eval(spark, data_dir)),
     ]
     board = rows[0]
     for r in rows[1:]:

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.functions.time import epoch_to_timestamp
+from ratecraft.functions.time import utc_day
 from ratecraft.operators import ingest
 from ratecraft.sources.tables import SCHEMAS
 from ratecraft.streaming.log import BatchLog
@@ -63,6 +63,11 @@ def counted_lines(log: BatchLog) -> DataFrame:
     return first.select("source_file", "line_no", "c.*")
 
 
+def daily_volume(accepted: DataFrame) -> DataFrame:
+    """Ratings and their mean per UTC day on which they were given."""
+    return accepted.groupBy(utc_day("epoch_s").alias("day")).agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating"))
+
+
 # -- item statistics ----------------------------------------------------------------------
 def newest_rating(lines: Column) -> Column:
     """The rating that counts among ``lines`` of one user and item; null if none was valid when first received."""
@@ -129,6 +134,6 @@ def follow_daily_volume(spark: SparkSession, source: str, folder: str, lateness:
     rated = parsed.select("source_file", "line_no", "rating", F.timestamp_seconds("epoch_s").alias("rated_at"))
     once = rated.withWatermark("rated_at", lateness).dropDuplicatesWithinWatermark(["source_file", "line_no"])
     days = once.groupBy(F.window("rated_at", "1 day")).agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating"))
-    day = F.to_date(epoch_to_timestamp(F.unix_seconds("window.start")))
+    day = utc_day(F.unix_seconds("window.start"))
     follow(days.select(day.alias("day"), "n", "mean_rating"), f"{folder}/checkpoint", log.append)
     return log

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from ratecraft.operators import ingest
-from ratecraft.streaming import ratings
+from ratecraft.streaming import ratings, titles
 from ratecraft.streaming.log import BatchLog
 
 LINES = "source_file string, line_no bigint, value string, received_at timestamp"
@@ -94,3 +94,32 @@ def test_days_close_and_later_lines_are_dropped(spark, scratch):
     first = dt.date(1970, 1, 1)
     assert sorted(((r["day"] - first).days, r["n"], r["mean_rating"]) for r in log.read().collect()) == [
         (100, 1, 3.0), (180, 1, 1.0), (200, 2, 4.5)]
+
+
+def test_catalogue_follows_deliveries_in_any_order(spark, scratch, monkeypatch):
+    rng = random.Random(4)
+    first = spark.createDataFrame([(i, f"First {i}", "Drama") for i in range(12)], "item_id bigint, title string, genres string")
+    deliveries = [[], [], []]
+    for n in range(60):
+        # Copies of a line mostly agree; a few name another item.
+        value = f"{rng.randrange(20)}::Title {n}::Comedy::x"
+        for part in rng.sample(range(3), rng.randint(1, 2)):
+            copy = rng.choice([value] * 6 + ["no item", f"{rng.randrange(20)}::Other {n}::War"])
+            deliveries[part].append((f"f{n % 4}", n, copy, START + dt.timedelta(hours=rng.randrange(9))))
+    inbox, folder, merged = f"{scratch}/inbox", f"{scratch}/work", titles.Snapshot.replace
+    for part, rows in enumerate(deliveries):
+        deliver(spark, inbox, rows)
+        if part == 1:
+            def stopped(self, df):
+                if self.path.endswith("/catalogue"):
+                    raise RuntimeError("stopped before the catalogue is written")
+                return merged(self, df)
+
+            monkeypatch.setattr(titles.Snapshot, "replace", stopped)
+            with pytest.raises(Exception, match="stopped before"):
+                titles.follow_titles(spark, inbox, first, folder)
+            monkeypatch.setattr(titles.Snapshot, "replace", merged)
+        now = titles.follow_titles(spark, inbox, first, folder)
+        lines = ingest.earliest_copies(spark.createDataFrame([r for d in deliveries[:part + 1] for r in d], LINES))
+        want = ingest.upsert_titles(first, ingest.parse_title_lines(lines).filter("item_id IS NOT NULL"))
+        assert sorted(now.read().collect()) == sorted(want.collect())

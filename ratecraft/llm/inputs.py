@@ -40,15 +40,6 @@ def byte_values() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Let executors delete the shuffle files of jobs that are over.
-
-    They are kept until the driver collects its garbage, which an idle driver hardly ever
-    does. Steps that shuffle much of the corpus one after the other would fill the disks.
-    """
-    spark.sparkContext._jvm.System.gc()
-
-
 def held_out() -> Column:
     """True for the third of the documents that no model may learn from, by doc_id alone."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))

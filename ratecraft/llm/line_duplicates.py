@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratecraft.llm import inputs
 from ratecraft.llm.near_duplicates import linked_groups
 from ratecraft.operators.joins import join_dimension
-from ratecraft.session import Workspace
+from ratecraft.session import Workspace, free_shuffles
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Lines with fewer distinct words match only lines of the very same words.
@@ -132,9 +132,9 @@ def line_matches(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.col("n") >= VARIANT_WORDS, rare).alias("rare")).groupBy("content").agg(
         F.min("at").alias("first"), F.count("*").alias("copies"),
         *[F.first(c).alias(c) for c in ("n", "even", "odd", "rare")]), "sets")
-    inputs.free_shuffles(docs.sparkSession)
+    free_shuffles(docs.sparkSession)
     candidates = scratch.write(possible_pairs(sets), "pairs")
-    inputs.free_shuffles(docs.sparkSession)
+    free_shuffles(docs.sparkSession)
     matches = compared(candidates, lines, scratch)
     known = sets.select("content", "first", "copies")
     pairs = inputs.stored(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.llm import inputs
 from ratecraft.llm.near_duplicates import mixed
-from ratecraft.session import Workspace
+from ratecraft.session import Workspace, free_shuffles
 
 PASSAGE = 200
 ANCHOR = 100
@@ -179,7 +179,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         gather, "block bigint, ids array<bigint>, texts array<binary>, settled array<binary>, open array<binary>, size bigint"),
         "blocks")
     scratch.release()
-    inputs.free_shuffles(docs.sparkSession)
+    free_shuffles(docs.sparkSession)
     ranges = 1 + (blocks.agg(F.sum("size")).first()[0] or 0) // RANGE_PASSAGES
 
     def range_cuts(sorted_hashes: np.ndarray) -> np.ndarray:

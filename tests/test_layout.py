@@ -1,9 +1,10 @@
-"""What is shuffled and stored: ratings lie together by item."""
+"""What is shuffled and stored: ratings lie together by item, and fits carry no more than they need."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from ratecraft.operators.cleaning import newest_per_pair
+from ratecraft.operators.effects import fit_additive, flag_effects
 
 
 @pytest.fixture()
@@ -25,3 +26,12 @@ def test_items_lie_in_one_place_unless_they_are_large(spark, all_partitions):
     tasks = {r[0]: r[1] for r in clean.withColumn("task", F.spark_partition_id()).groupBy("item_id").agg(
         F.count_distinct("task")).collect()}
     assert tasks.pop(7) > 1 and set(tasks.values()) == {1}
+
+
+def test_fits_carry_flags_as_one_number(spark):
+    rows = [(1, 1, 4.0, 1, 0), (1, 2, 2.0, 1, 1), (2, 1, 5.0, None, 1), (2, 2, 3.0, 0, None)]
+    table = spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double, x int, y int")
+    model = fit_additive(table, ["item_id"], carry=["x", "y"])
+    assert sorted(model.residuals.columns) == ["flags", "res"]
+    got = [(r["flag_name"], r["n"], r["b_tag"]) for r in flag_effects(model, ["x", "y"]).orderBy("position").collect()]
+    assert got == [("x", 2, pytest.approx(-0.5)), ("y", 2, pytest.approx(0.0))]

@@ -1,10 +1,14 @@
 """What is shuffled and stored: ratings lie together by item, and fits carry no more than they need."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from ratecraft.operators.cleaning import newest_per_pair
 from ratecraft.operators.effects import fit_additive, flag_effects
+from ratecraft.operators.features import title_features
+from ratecraft.plans.study import study_for
 
 
 @pytest.fixture()
@@ -35,3 +39,24 @@ def test_fits_carry_flags_as_one_number(spark):
     assert sorted(model.residuals.columns) == ["flags", "res"]
     got = [(r["flag_name"], r["n"], r["b_tag"]) for r in flag_effects(model, ["x", "y"]).orderBy("position").collect()]
     assert got == [("x", 2, pytest.approx(-0.5)), ("y", 2, pytest.approx(0.0))]
+
+
+def test_splits_are_stored_without_sorting_rows_into_folders(spark, data_root):
+    st = study_for(spark, os.path.join(data_root, "sf0.001"))
+    for split in (st.outer_split, st.inner_split):
+        assert split.inputFiles() and not any("split=" in f for f in split.inputFiles())
+
+
+def test_catalogue_carries_flags_as_one_number(spark):
+    titles = spark.createDataFrame([(1, "A (1999)", "x|z"), (2, "B", None), (3, "C", "")], "item_id bigint, title string, genres string")
+    got = title_features(titles, [(f"is_{g}", g, g) for g in "xyz"]).orderBy("item_id").collect()
+    assert [(r["release_year"], r["flags"]) for r in got] == [(1999, 5), (None, None), (None, 0)]
+
+
+def test_user_effects_are_taken_off_without_joining_them(spark):
+    # Made-up ratings; the row without a user has no effect to take off.
+    rows = [(1, 4.0), (1, 2.0), (2, 5.0), (None, 1.0)]
+    model = fit_additive(spark.createDataFrame(rows, "user_id bigint, rating double"), ["user_id"], [0.0, 1.0], broadcast_limit=0)
+    assert "Join" not in model.residuals._jdf.queryExecution().optimizedPlan().toString()
+    got = sorted(r["res"] for r in model.residuals.collect())
+    assert got == [pytest.approx(x) for x in ([-1.0, -1.0], [0.0, 1.0], [1.0, 1.0])]

@@ -40,12 +40,14 @@ def yearly_backtest(rows: DataFrame, keys: Sequence[str], lam: float,
         return F.get(F.col(values), F.lit(i))
 
     place = F.array_position(F.array(*[F.lit(y) for y in years or [0]]), F.col("year"))
-    data = rows.withColumn("slot", place.cast("int") - 1).withColumn(
-        "res", F.transform(mu, lambda m: F.col("rating") - m))
+    data = rows.withColumn("slot", place.cast("int") - 1)
+    # Rows get their residuals once the first effect is joined: all rows of a popular item may meet in one task.
+    plain_res = F.transform(mu, lambda m: F.col("rating") - m)
     for key in keys:
+        first = "res" not in data.columns
         # What a year adds counts in all later slots, so years are summed up first.
         earlier = [F.col("slot") < i for i in slots]
-        sums = data.groupBy(key).agg(
+        sums = (data.withColumn("res", plain_res) if first else data).groupBy(key).agg(
             *[F.sum(F.when(e, at("res", i))).alias(f"s{i}") for i, e in zip(slots, earlier)],
             *[F.count_if(e).alias(f"n{i}") for i, e in zip(slots, earlier)])
         zero = F.lit(0.0)
@@ -53,7 +55,7 @@ def yearly_backtest(rows: DataFrame, keys: Sequence[str], lam: float,
             key, F.array(zero, *[F.coalesce(F.col(f"s{i}"), zero) / (F.col(f"n{i}") + F.lit(lam)) for i in slots]).alias("b"),
             F.array(F.lit(False), *[F.col(f"n{i}") > 0 for i in slots]).alias("seen")), f"yearly_{key}")
         data = null_safe_join(data, effect, [key], "inner", broadcast_right=fits_broadcast(effect))
-        data = data.withColumn("res", F.zip_with("res", "b", lambda r, e: r - e)).withColumn(
+        data = data.withColumn("res", F.zip_with(plain_res if first else F.col("res"), "b", lambda r, e: r - e)).withColumn(
             f"seen_{key}", F.get("seen", F.col("slot"))).drop("b", "seen")
 
     error = F.get("res", F.col("slot"))

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ratecraft.operators.backtest import yearly_backtest
 from ratecraft.operators.cleaning import newest_per_pair
 from ratecraft.operators.effects import fit_additive, flag_effects
 from ratecraft.operators.features import title_features
@@ -60,3 +61,11 @@ def test_user_effects_are_taken_off_without_joining_them(spark):
     assert "Join" not in model.residuals._jdf.queryExecution().optimizedPlan().toString()
     got = sorted(r["res"] for r in model.residuals.collect())
     assert got == [pytest.approx(x) for x in ([-1.0, -1.0], [0.0, 1.0], [1.0, 1.0])]
+
+
+def test_ratings_meet_item_effects_without_a_residual_per_year(spark):
+    # Made-up ratings of two items over three years.
+    rows = spark.createDataFrame([(2000 + u % 3, u % 5 + 0.5, u % 2) for u in range(12)], "year int, rating double, item_id int")
+    scored = yearly_backtest(rows, ["item_id"], 1.0, lambda df, _: spark.createDataFrame(df.collect(), df.schema), known=["item_id"])
+    above, below = scored._jdf.queryExecution().optimizedPlan().toString().split("Join ", 1)
+    assert "transform(" in above and "transform(" not in below

@@ -1,9 +1,8 @@
 """Bring the clean rating snapshot and its item statistics up to date from rating lines.
 
-A batch of lines is small beside the snapshot. It is reduced to one line per pair and
-matched with the snapshot once, which gives the few pairs that change; everything else is
-copied. Both joins broadcast the batch if it measures small, so the snapshot itself is then
-not shuffled.
+A batch of lines is reduced to one line per pair and matched with the snapshot in one join.
+Its result holds the new snapshot and, beside each line in place, what was there before, so
+statistics are refreshed from the few pairs that change without another look at the rest.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.operators.joins import join_dimension
+from ratecraft.operators.joins import deal
 
 PAIR = ["user_id", "item_id"]
 
@@ -22,27 +21,29 @@ def newest_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*PAIR).agg(F.max(order).alias("w")).select(*PAIR, "w.rating", "w.epoch_s")
 
 
-def winning_lines(snapshot: DataFrame, lines: DataFrame) -> DataFrame:
-    """The newest line of each pair that is at least as new as the snapshot's rating.
+def merged_ratings(snapshot: DataFrame, newest: DataFrame, with_old: bool = False) -> DataFrame:
+    """``snapshot`` with the ``newest`` line of each pair in place, unless it is late: one row per pair, and its origin.
 
-    Columns: user_id, item_id, rating, epoch_s, and what the snapshot had: old_rating and
-    old_epoch_s, null for a new pair. Late lines are not among them.
+    Merging the same lines again gives the same rows. ``with_old`` adds what the snapshot had,
+    old_rating and old_epoch_s, null for a new pair.
     """
-    newest = newest_lines(lines)
     old = snapshot.select(*PAIR, F.col("rating").alias("old_rating"), F.col("epoch_s").alias("old_epoch_s"))
-    held = join_dimension(old, newest.select(*PAIR), PAIR, "inner")
-    return newest.join(held, PAIR, "left").filter("old_epoch_s IS NULL OR epoch_s >= old_epoch_s")
+    both = deal(old, snapshot.count(), *PAIR).join(
+        newest.select(*PAIR, F.struct("rating", "epoch_s", F.lit("line").alias("origin")).alias("line")), PAIR, "full")
+    wins = F.col("line").isNotNull() & (F.col("old_epoch_s").isNull() | (F.col("line.epoch_s") >= F.col("old_epoch_s")))
+    kept = F.struct(F.col("old_rating").alias("rating"), F.col("old_epoch_s").alias("epoch_s"), F.lit("snapshot").alias("origin"))
+    return both.withColumn("now", F.when(wins, F.col("line")).otherwise(kept)).select(
+        *PAIR, "now.rating", "now.epoch_s", "now.origin", *(["old_rating", "old_epoch_s"] if with_old else []))
 
 
-def merged_ratings(snapshot: DataFrame, winners: DataFrame) -> DataFrame:
-    """``snapshot`` with ``winners`` (see :func:`winning_lines`) in place: one row per pair, and its origin.
+def winners(merged: DataFrame) -> DataFrame:
+    """The lines in place in ``merged`` (see :func:`merged_ratings`, with old ratings). Late lines are not among them."""
+    return merged.filter("origin = 'line'").drop("origin")
 
-    Merging the same lines again gives the same rows.
-    """
-    kept = join_dimension(snapshot, winners.select(*PAIR), PAIR, "left_anti")
-    columns = [*PAIR, "rating", "epoch_s"]
-    return kept.select(*columns, F.lit("snapshot").alias("origin")).unionByName(
-        winners.select(*columns, F.lit("line").alias("origin")))
+
+def winning_lines(snapshot: DataFrame, lines: DataFrame) -> DataFrame:
+    """The newest line of each pair that is at least as new as the snapshot's rating, and what the snapshot had."""
+    return winners(merged_ratings(snapshot, newest_lines(lines), with_old=True))
 
 
 def item_stats(ratings: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ def _merged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     if "_merged" not in st.__dict__:
         ratings, items = (Snapshot(spark, st.ws.table_path(name)) for name in ("ratings", "item_stats"))
         before, stats = ratings.replace(st.clean), items.replace(merging.item_stats(st.clean))
-        winners = st.ws.write(merging.winning_lines(before, ingest_rating_lines(spark, data_dir)), "winning_lines")
-        st.__dict__["_merged"] = (ratings.replace(merging.merged_ratings(before, winners)),
-                                  items.replace(merging.refreshed_item_stats(stats, winners)))
+        newest = merging.newest_lines(ingest_rating_lines(spark, data_dir))
+        merged = ratings.replace(merging.merged_ratings(before, newest, with_old=True))
+        st.__dict__["_merged"] = (merged.drop("old_rating", "old_epoch_s"),
+                                  items.replace(merging.refreshed_item_stats(stats, merging.winners(merged))))
     return st.__dict__["_merged"]
 
 

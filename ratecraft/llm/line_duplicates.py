@@ -5,11 +5,15 @@ words of a line are put in order of rarity. Matching lines must share one of the
 words, so only lines that do are compared, and most of those are ruled out by how long the
 lines are and how many words follow the shared one. Lines of the same words are compared
 as one, and a line is removed if it matches any earlier line, be that removed or not.
+
+To remove a line, one match is enough. Lines are therefore compared with a few early ones
+like them first, and two lines that both have a match by then are not compared. Counting
+all matches of a line takes every pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecraft.llm import inputs
@@ -17,13 +21,16 @@ from ratecraft.llm.near_duplicates import linked_groups
 from ratecraft.operators.joins import join_dimension
 from ratecraft.session import Workspace, free_shuffles
 
-WORD = r"[^\x20\x09-\x0D]+"
+#: What separates words, besides spaces and the ends of lines.
+BLANKS = "\t\v\f\r"
 #: Lines with fewer distinct words match only lines of the very same words.
 VARIANT_WORDS = 4
 #: Similarity in percent, so that limits are whole numbers.
 PERCENT = 80
 #: Word counts are kept per hash bucket, a power of two.
 BUCKETS = 1 << 16
+#: Of lines with the same lowest or highest word hash, all are compared with so many of the first.
+LEADERS = 8
 
 
 def line_words(docs: DataFrame) -> DataFrame:
@@ -33,10 +40,13 @@ def line_words(docs: DataFrame) -> DataFrame:
     table about as large as the compressed texts. In a pair of 100-word lines, two different
     words look equal once in 400,000 times.
     """
-    words = F.array_distinct(F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)),
-                                         lambda w: F.xxhash64(w)))
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-            .select(F.struct("doc_id", "line").alias("at"), words.alias("words")).filter(F.size("words") > 0)
+    text = F.lower("text")
+    for blank in BLANKS:
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    # Two spaces in a row have an empty text between them, which is no word.
+    words = F.array_remove(F.array_distinct(F.transform(F.split("text", " "), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
+    return (docs.select("doc_id", F.posexplode(F.split(text, "\n")).alias("line", "text"))
+            .filter(F.trim("text") != "").select(F.struct("doc_id", "line").alias("at"), words.alias("words"))
             .select("at", F.transform("words", lambda w: F.shiftright(w, 32).cast("int")).alias("words"),
                     F.size("words").alias("n"), F.xxhash64(F.sort_array("words")).alias("content")))
 
@@ -93,21 +103,51 @@ def prefix_length(n: Column) -> Column:
     return (n - F.ceil(PERCENT * n / F.lit(100) - 1e-9) + 1).cast("int")
 
 
+def similar_length(n: str, m: str) -> Column:
+    return (PERCENT * F.col(n) <= 100 * F.col(m)) & (PERCENT * F.col(m) <= 100 * F.col(n))
+
+
 def possible(n: str, place: str, m: str, other: str) -> Column:
     """Length and positional filter: enough words may follow the one that is shared."""
     rest = F.least(F.col(n) - F.col(place), F.col(m) - F.col(other))
-    return ((PERCENT * F.col(n) <= 100 * F.col(m)) & (PERCENT * F.col(m) <= 100 * F.col(n))
-            & (rest >= least_common(F.col(n), F.col(m))))
+    return similar_length(n, m) & (rest >= least_common(F.col(n), F.col(m)))
+
+
+def word_sets(lines: DataFrame, **marks: Column) -> DataFrame:
+    """The different sets of words in ``lines``: content, first (line), copies, n, even, odd, rare, and ``marks``.
+
+    All words stay where they are until pairs are compared; the joins read these short columns.
+    """
+    rare = F.slice(rarest_first(F.col("words"), bucket_ranks(lines)), F.lit(1), prefix_length(F.col("n")))
+    even, odd = parities("words")
+    columns = {"n": F.col("n"), "even": even, "odd": odd, "rare": F.when(F.col("n") >= VARIANT_WORDS, rare), **marks}
+    return lines.select("at", "content", *[c.alias(name) for name, c in columns.items()]).groupBy("content").agg(
+        F.min("at").alias("first"), F.count("*").alias("copies"), *[F.first(name).alias(name) for name in columns])
 
 
 def possible_pairs(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b: content) of different ``sets`` (content, n, even, odd, rare) that may match, each once."""
+    """Pairs (a, b: content) of different ``sets`` that may match, each once, but none of two ``settled`` ones."""
     # Both sides are the same rows, so Spark shuffles them once.
-    rare = sets.select("content", "n", "even", "odd", F.posexplode("rare").alias("place", "word")).withColumn(
+    rare = sets.select("content", "n", "even", "odd", "settled", F.posexplode("rare").alias("place", "word")).withColumn(
         "word", F.col("word").bitwiseAND((1 << 33) - 1))
     return rare.alias("a").join(rare.alias("b"), F.col("a.word") == F.col("b.word")).filter(
-        (F.col("a.content") < F.col("b.content")) & possible("a.n", "a.place", "b.n", "b.place")
-        & may_match("a", "b")).select(
+        (F.col("a.content") < F.col("b.content")) & ~(F.col("a.settled") & F.col("b.settled"))
+        & possible("a.n", "a.place", "b.n", "b.place") & may_match("a", "b")).select(
+        F.col("a.content").alias("a"), F.col("b.content").alias("b")).distinct()
+
+
+def leader_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b: content) of ``sets`` that may match, a being one of the first with b's lowest or highest word.
+
+    Variants of a line mostly share these words, so nearly all of them meet an earlier one,
+    and the pairs are at most ``2 * LEADERS`` times as many as the sets.
+    """
+    members = sets.filter("rare IS NOT NULL").select(
+        "content", "first", "n", "even", "odd", F.explode(F.array("lowest", "highest")).alias("word"))
+    place = F.row_number().over(Window.partitionBy("word").orderBy("first"))
+    leaders = members.withColumn("place", place).filter(F.col("place") <= LEADERS)
+    return leaders.alias("a").join(members.alias("b"), F.col("a.word") == F.col("b.word")).filter(
+        (F.col("a.first") < F.col("b.first")) & similar_length("a.n", "b.n") & may_match("a", "b")).select(
         F.col("a.content").alias("a"), F.col("b.content").alias("b")).distinct()
 
 
@@ -124,16 +164,9 @@ def line_matches(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     scratch = Workspace(docs.sparkSession)
     lines = scratch.write(line_words(docs.filter("doc_id IS NOT NULL")), "lines")
-    # All words stay where they are until pairs are compared; the join reads these short columns.
-    rare = F.slice(rarest_first(F.col("words"), bucket_ranks(lines)), F.lit(1), prefix_length(F.col("n")))
-    even, odd = parities("words")
-    sets = scratch.write(lines.select(
-        "at", "content", "n", even.alias("even"), odd.alias("odd"),
-        F.when(F.col("n") >= VARIANT_WORDS, rare).alias("rare")).groupBy("content").agg(
-        F.min("at").alias("first"), F.count("*").alias("copies"),
-        *[F.first(c).alias(c) for c in ("n", "even", "odd", "rare")]), "sets")
+    sets = scratch.write(word_sets(lines), "sets")
     free_shuffles(docs.sparkSession)
-    candidates = scratch.write(possible_pairs(sets), "pairs")
+    candidates = scratch.write(possible_pairs(sets.withColumn("settled", F.lit(False))), "pairs")
     free_shuffles(docs.sparkSession)
     matches = compared(candidates, lines, scratch)
     known = sets.select("content", "first", "copies")
@@ -157,12 +190,31 @@ def earlier_matches(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Lines of ``docs`` (doc_id, text) to remove: doc_id, line, and the first line that each matches.
+    """Lines of ``docs`` (doc_id, text) to remove: doc_id and line.
 
     Order is by doc_id, then line. A line is removed if it matches any earlier line, so no
     two lines that are left match. An empty table gives an empty result.
     """
-    return earlier_matches(line_matches(docs)[0])
+    scratch = Workspace(docs.sparkSession)
+    lines = scratch.write(line_words(docs.filter("doc_id IS NOT NULL")), "lines")
+    sets = scratch.write(word_sets(lines, lowest=F.array_min("words"), highest=F.array_max("words")), "sets")
+    free_shuffles(docs.sparkSession)
+    led = compared(scratch.write(leader_pairs(sets), "leader_pairs"), lines, scratch)
+    settled = scratch.write(led.select(F.col("b").alias("content")).distinct().withColumn("settled", F.lit(True)), "settled")
+    marked = join_dimension(sets.select("content", "n", "even", "odd", "rare"), settled, "content").fillna(False, "settled")
+    candidates = scratch.write(possible_pairs(marked), "pairs")
+    free_shuffles(docs.sparkSession)
+    places = sets.select("content", "first")
+    later = compared(candidates, lines, scratch).join(places.toDF("a", "first_a"), "a").join(
+        places.toDF("b", "first_b"), "b").filter("first_a <> first_b").select(
+        F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")))
+    varied = settled.select("content").union(later).distinct().withColumn("varied", F.lit(True))
+    # Of a set of words that matches no earlier one, the first line stays.
+    known = sets.select("content", "first", "copies").join(varied, "content", "left").filter("varied OR copies > 1")
+    removed = inputs.stored(lines.select("at", "content").join(known, "content").filter("varied OR at > first")
+                            .select("at.doc_id", "at.line"), "repeated")
+    scratch.release()
+    return removed
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -124,6 +124,23 @@ def test_short_lines_repeat_too(spark):
     assert left == {0: texts[0], 1: "\n日本語の行\nread less", 2: ""}
 
 
+def test_variants_of_a_line_go_without_comparing_them_all(spark, monkeypatch):
+    # Made-up notices: each differs from the others in one word of 20, some in their first or last one.
+    base = [f"w{i}" for i in range(20)]
+    texts = [" ".join(base[:i % 20] + [f"x{i}"] + base[i % 20 + 1:]) for i in range(300)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    compared, sizes = line_duplicates.compared, []
+
+    def counted(pairs, lines, scratch):
+        sizes.append(pairs.count())
+        return compared(pairs, lines, scratch)
+
+    monkeypatch.setattr(line_duplicates, "compared", counted)
+    left = {r["doc_id"] for r in line_duplicates.without_repeated_lines(table).filter("text <> ''").collect()}
+    assert left == {0}
+    assert sum(sizes) < 20 * len(texts)
+
+
 def test_line_matches_link_documents(spark):
     # Each line swaps one word of the line before, so only neighbours match.
     words = [f"w{i}" for i in range(14)]

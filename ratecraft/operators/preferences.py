@@ -9,14 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def tag_preferences(rows: DataFrame, flags: Sequence[str], lam: float, base: str = "base", label: str = "rating") -> DataFrame:
+def tag_preferences(rows: DataFrame, flags: Sequence[str], lam: float, base: str | None = "base",
+                    label: str = "rating") -> DataFrame:
     """One row per user_id: ``preferences``, an array with flag_name, n and preference for each of ``flags``.
 
     n counts the user's rows with the flag set, and the preference is the sum of their
-    residuals over n + ``lam``, so few ratings move it little. Flags are fitted apart from each
+    residuals over n + ``lam``, so few ratings move it little. Without a ``base``, ``label`` is
+    the residual. Flags are fitted apart from each
     other. All flags of a user are summed in one pass, without a copy of a row per flag.
     """
-    residual = F.col(label) - F.col(base)
+    residual = F.col(label) if base is None else F.col(label) - F.col(base)
     sums = [x for f in flags for x in (F.count_if(F.col(f) == 1).alias(f"n_{f}"),
                                        F.sum(F.when(F.col(f) == 1, residual)).alias(f"sum_{f}"))]
     preference = {f: F.coalesce(F.col(f"sum_{f}"), F.lit(0.0)) for f in flags}

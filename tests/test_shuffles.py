@@ -77,6 +77,16 @@ def test_tastes_are_joined_without_their_names(spark, data_root, monkeypatch):
     assert joined[0].schema["preferences"].dataType.elementType.names == ["preference"]
 
 
+def test_tastes_come_from_what_the_fit_leaves_of_ratings(spark, data_root, monkeypatch):
+    joined, attach = [], effects.attach_effects
+    monkeypatch.setattr(effects, "attach_effects", lambda rows, *a, **k: joined.append(rows) or attach(rows, *a, **k))
+    data_dir = os.path.join(data_root, "sf0.001")
+    combined.user_tag_model(spark, data_dir)
+    # Only test rows are joined to the effects, with one number for all genre flags.
+    assert [rows.count() for rows in joined] == [study_for(spark, data_dir).test.count()]
+    assert joined[0].columns == ["item_id", "user_id", "review_lag", "rating", "flags"]
+
+
 def test_ratings_are_matched_with_lines_in_one_join(spark):
     # Made-up ratings and lines: one newer, one late, one of a new pair.
     columns = "user_id bigint, item_id bigint, rating double, epoch_s bigint"

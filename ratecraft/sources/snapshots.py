@@ -38,5 +38,5 @@ class Snapshot:
     def replace(self, df: DataFrame) -> DataFrame:
         """Put ``df``, which may read the present version, in place of it and return it read back."""
         version = max(self.versions(complete=False), default=0) + 1
-        df.write.parquet(f"{self.path}/version-{version}")
+        df.write.option("compression", "zstd").parquet(f"{self.path}/version-{version}")
         return self.read(version)

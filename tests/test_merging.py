@@ -51,3 +51,8 @@ def test_an_unfinished_version_does_not_count(spark, scratch):
     assert store.read().count() == 3 and store.versions() == [1]
     assert store.replace(store.read().union(spark.range(1))).count() == 4
     assert store.versions() == [1, 3] and store.read(1).count() == 3
+
+
+def test_stored_tables_are_well_compressed(spark, scratch):
+    table = Snapshot(spark, f"{scratch}/small").replace(spark.range(3))
+    assert all(name.endswith(".zstd.parquet") for name in table.inputFiles())
